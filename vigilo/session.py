@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe parsing is written into the expressions,
 # AQE re-plans joins and coalesces shuffle partitions at run time, and skew joins
@@ -49,3 +50,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def share(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches of one plan read.
+
+    With a shared checkpoint folder configured the result is checkpointed there, which
+    also cuts its lineage, so a lost executor does not replay the upstream stages;
+    otherwise it is persisted (memory, then disk) and recomputed from lineage if lost.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
