@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
 from vigilo.operators import cohorts as co
+from vigilo.operators import filters as flt
 from vigilo.operators import listings as ls
 from vigilo.sources.tables import ReportData
 
@@ -17,8 +18,8 @@ DEFAULT_DRUG = ("VELNOXA",)
 
 def _case_table(data: ReportData, names, role, quarters) -> DataFrame:
     cohort = co.cohort_by_drug(data.drug_slim, None if names is None else list(names), quarters, role)
-    return ls.case_table(cohort, data.demo_slim, data.drug_slim, data.reac_slim, data.outc_slim,
-                         data.indi_slim, role)
+    role_rows = data.drug_slim.where(flt.role_predicate(role))
+    return ls.case_table(cohort, data.demo_slim, role_rows, data.reac_slim, data.outc_slim, data.indi_slim)
 
 
 def case_table(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,

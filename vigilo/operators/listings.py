@@ -17,7 +17,7 @@ def _null_last_seq() -> Column:
     return F.coalesce(F.col("drug_seq"), F.lit(2**62).cast("bigint"))
 
 
-def first_drug(drug_slim: DataFrame) -> DataFrame:
+def first_drug(drug_slim: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per case the drug record with the smallest drug_seq (NULL last), ties by name then role.
 
     A ``min(struct(...))`` aggregate with partial results: no sort of a whole case group.
@@ -26,8 +26,8 @@ def first_drug(drug_slim: DataFrame) -> DataFrame:
         F.col("drug_seq").isNull().alias("_seq_null"), _null_last_seq().alias("_seq"),
         F.coalesce("drugname", F.lit("")).alias("_name"), F.coalesce("role_cod", F.lit("")).alias("_role"),
         "drug_seq", "drugname", "role_cod", "prod_ai", "route", "dose_amt", "dose_unit", "dose_form", "dose_freq")
-    return drug_slim.groupBy("primaryid").agg(F.min(rec).alias("r")).select(
-        "primaryid", "r.drug_seq", "r.drugname", "r.role_cod", "r.prod_ai", "r.route", "r.dose_amt",
+    return drug_slim.groupBy(*by, "primaryid").agg(F.min(rec).alias("r")).select(
+        *by, "primaryid", "r.drug_seq", "r.drugname", "r.role_cod", "r.prod_ai", "r.route", "r.dose_amt",
         "r.dose_unit", "r.dose_form", "r.dose_freq")
 
 
@@ -59,18 +59,22 @@ CASE_TABLE_COLUMNS = ["primaryid", "event_dt", "drug_name", "country", "role", "
                       "outcomes", "top_indication", "lit_ref"]
 
 
-def case_table(cohort: DataFrame, demo_slim: DataFrame, drug_slim: DataFrame, reac_slim: DataFrame,
-               outc_slim: DataFrame, indi_slim: DataFrame, role: str | None, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per cohort case having a drug record in the role, every missing value ''."""
+def case_table(cohort: DataFrame, demo_slim: DataFrame, drug_rows: DataFrame, reac_slim: DataFrame,
+               outc_slim: DataFrame, indi_slim: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cohort case having a drug record among ``drug_rows``, every missing value ''.
+
+    ``drug_rows`` are the drug records already filtered by role; with ``by`` (for example
+    request_id) they carry that key, so each request picks its own first record.
+    """
     ids = cohort.select(*by, "primaryid").distinct()
     ids_only = ids.select("primaryid").distinct()
-    drugs = first_drug(drug_slim.where(flt.role_predicate(role)).join(ids_only, "primaryid", "left_semi"))
+    drugs = first_drug(drug_rows.join(ids_only, "primaryid", "left_semi"), by)
     demo = demo_slim.join(ids_only, "primaryid", "left_semi").select(
         "primaryid", "event_dt", "occr_country", "mfr_sndr", "canonical_mfr", "lit_ref")
     reac = first_term(reac_slim.join(ids_only, "primaryid", "left_semi"), "pt", "top_reaction")
     indi = first_term(indi_slim.join(ids_only, "primaryid", "left_semi"), "indi_pt", "top_indication")
     outc = outcome_lists(outc_slim.join(ids_only, "primaryid", "left_semi"))
-    rows = (ids.join(drugs, "primaryid", "inner")
+    rows = (ids.join(drugs, [*by, "primaryid"], "inner")
             .join(demo, "primaryid", "left").join(reac, "primaryid", "left")
             .join(outc, "primaryid", "left").join(indi, "primaryid", "left"))
 
