@@ -23,9 +23,11 @@ from vigilo.sources.tables import ReportData
 class SearchContext:
     """Requests, payloads and vocabularies of one data folder, derived lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
-        self.data = ReportData(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
+                 payloads: DataFrame | None = None, data: ReportData | None = None):
+        self.data = data if data is not None else ReportData(spark, data_dir)
         self._requests = requests
+        self._payloads = payloads
 
     @property
     def requests(self) -> DataFrame:
@@ -33,7 +35,7 @@ class SearchContext:
 
     @property
     def payloads(self) -> DataFrame:
-        return self.data.table("api_payloads")
+        return self._payloads if self._payloads is not None else self.data.table("api_payloads")
 
     def drug_dict(self) -> DataFrame:
         return marts.drug_dictionary(self.data.drug_slim)

@@ -63,3 +63,17 @@ def share(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A folder for job outputs under the session's shared checkpoint folder.
+
+    Where ``spark.checkpoint.dir`` is unset (local runs and tests) a fresh scratch folder
+    is created and recorded as the session's checkpoint folder.
+    """
+    import tempfile
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+    return f"{base.rstrip('/')}/{name}"
