@@ -48,9 +48,20 @@ def winning_rows(demo: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def latest_case_versions(demo: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """One demo row per case (all columns plus ``version``); identical repeats count once."""
+    """Exactly one demo row per case (all columns plus ``version``).
+
+    Rows sharing the winning (version, quarter, primaryid) but differing elsewhere are
+    settled by the larger row (columns compared in table order), so the pick is
+    deterministic; only the few winner rows take part in that second aggregate.
+    """
     w = winners if winners is not None else winning_versions(demo)
-    return winning_rows(demo, w).dropDuplicates()
+    rows = winning_rows(demo, w)
+    order = ["version", "quarter", "primaryid"]
+    rest = [c for c in rows.columns if c not in order and c != "caseid"]
+    keyed = (rows.where(F.col("caseid").isNotNull()).groupBy("caseid")
+             .agg(F.max(F.struct(*order, *rest)).alias("r")).select("caseid", "r.*"))
+    loose = rows.where(F.col("caseid").isNull()).distinct()
+    return keyed.unionByName(loose).select(*rows.columns)
 
 
 def prune_children(child: DataFrame, current: DataFrame) -> DataFrame:

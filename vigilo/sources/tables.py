@@ -57,8 +57,7 @@ class ReportData:
 
     @cached_property
     def demo_slim(self) -> DataFrame:
-        # demo_slim's own distinct absorbs repeated winner rows: no separate dedup pass.
-        return slim.demo_slim(curate.winning_rows(self.raw("demo"), self.winners))
+        return slim.demo_slim(self.current_demo)
 
     @cached_property
     def drug_slim(self) -> DataFrame:

@@ -30,7 +30,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str
         for name, df in current.items():
             store.write_version(df, f"{state}/current/{name}")
 
-    reader = spark.readStream.schema(LINES_SCHEMA).parquet(landing_dir)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_dir)
     writer = reader.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
