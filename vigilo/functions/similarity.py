@@ -9,12 +9,19 @@ r(x, y) = 200 * LCS(x, y) / (len(x) + len(y)), LCS being the longest common subs
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Executor-side Python of this module travels with each task (pickled by value), so
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def lcs_length(a: str, b: str) -> int:
     """Longest common subsequence length, bit-parallel over the characters of ``a``."""

@@ -34,6 +34,11 @@ OUTCOME_LABELS = {
 # Chart-style placeholder labels that carry no category.
 PLACEHOLDER_LABELS = ("none", "undefined", "nan", "null")
 
+# Whitespace characters trimmed from text values (the same set as the regex class \s).
+WHITESPACE = " \t\n\u000b\f\r"
+# Trailing characters removed from names when cleaning them.
+NAME_TAIL = ".,;:!" + WHITESPACE
+
 _SUFFIX_TAIL = r"(^| )((" + "|".join(COMPANY_SUFFIXES) + r")( |$))+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 _QUARTER = r"^[0-9]{4}Q[1-4]$"
@@ -45,7 +50,7 @@ def _c(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+    return F.btrim(_c(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -62,8 +67,7 @@ def clean_name(c: Column | str) -> Column:
 
     Case is kept and NULL stays NULL, so cleaned names still group case-sensitively.
     """
-    trimmed = strip(c)
-    no_tail = F.regexp_replace(trimmed, r"[.,;:!\s]+$", "")
+    no_tail = F.rtrim(strip(c), F.lit(NAME_TAIL))
     return F.regexp_replace(no_tail, r"\s+", " ")
 
 
@@ -79,7 +83,7 @@ def query_key(c: Column | str) -> Column:
 
 def quarter_label(c: Column | str) -> Column:
     """``YYYYQn`` from a raw quarter label (case and spaces ignored), else ''."""
-    squeezed = F.upper(F.regexp_replace(_c(c), r"\s", ""))
+    squeezed = F.upper(F.translate(_c(c), WHITESPACE, ""))
     return F.when(squeezed.rlike(_QUARTER), squeezed).otherwise(F.lit(""))
 
 

@@ -9,17 +9,24 @@ column name, so quarters with reordered, missing or renamed-case columns union c
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.sources.raw import RAW_COLUMNS, REPORT_TABLES
 
+# Executor-side Python of this module travels with each task (pickled by value), so
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.LongType()),

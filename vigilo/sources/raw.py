@@ -35,17 +35,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_report_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw report table conformed to its fixed string schema.
+    """Read a raw report table with its fixed string schema.
 
-    Columns a delivery lacks are filled with NULL, extra columns are dropped, and header
-    names are matched case-insensitively after trimming.
+    The schema is given, not inferred: no footer scan at planning time, columns a
+    delivery lacks read as NULL, extra columns are ignored, names match case-insensitively.
     """
-    from pyspark.sql import functions as F
-
-    df = read_table(spark, data_dir, name)
-    present = {c.strip().lower(): c for c in df.columns}
-    cols = []
-    for field in raw_schema(name).fields:
-        src = present.get(field.name)
-        cols.append((F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")).alias(field.name))
-    return df.select(*cols)
+    return spark.read.schema(raw_schema(name)).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
