@@ -186,3 +186,19 @@ def trend_by_top_manufacturers(spark: SparkSession, data_dir: str, names: Sequen
     top = ms.top_counts(rows, "canonical_mfr", n_top).select("canonical_mfr")
     per_q = rows.where(F.col("year_q") != "").join(top, "canonical_mfr", "left_semi")
     return ms.count_cases(per_q, ["canonical_mfr", "year_q"]).orderBy("canonical_mfr", "year_q")
+
+
+def report_source_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
+                         role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
+    """Who reported a drug cohort's cases: cases per report-source code."""
+    data = ReportData(spark, data_dir)
+    rows = co.restrict(data.rpsr_slim, _drug_cohort(data, names, role, quarters))
+    return ms.top_counts(rows, "rpsr_cod", top_n)
+
+
+def indication_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
+                      role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
+    """What a drug cohort's cases were treated for: cases per cleaned indication term."""
+    data = ReportData(spark, data_dir)
+    rows = co.restrict(data.indi_slim, _drug_cohort(data, names, role, quarters))
+    return ms.top_counts(rows, "indi_pt", top_n)

@@ -218,3 +218,10 @@ def curation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ReportData(spark, data_dir)
     before = {t: data.raw(t) for t in REPORT_TABLES}
     return curate.row_count_log(before, data.all_current())
+
+
+def postings_drug_bucketed(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Drug posting lists split into id-hash buckets, so no single value holds a hot drug's ids."""
+    from vigilo.operators import marts as mt
+    return mt.bucketed_postings(ReportData(spark, data_dir).drug_slim.where(tx.not_blank("drugname")),
+                                "drugname", buckets)
