@@ -61,11 +61,15 @@ def token_set_score(a: str | None, b: str | None) -> float:
     return max(ratio(inter, ia), ratio(inter, ib), ratio(ia, ib))
 
 
-@pandas_udf(T.DoubleType())
-def _score_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+def _score_pairs(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([token_set_score(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+# Declared non-deterministic only so the optimizer never moves a filter on the score below
+# the filters that pick candidate pairs: the scorer must see survivors, not every pair.
+_score_batch = pandas_udf(_score_pairs, T.DoubleType()).asNondeterministic()
+
+
 def token_set_similarity(a: Column | str, b: Column | str) -> Column:
     """Column form of ``token_set_score``, evaluated per Arrow batch of candidate pairs."""
     return _score_batch(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)

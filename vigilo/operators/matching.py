@@ -7,7 +7,8 @@ equi-joins, never a cross join:
   which any containing entry must share, then checks ``contains`` exactly;
 - token-set similarity joins on shared tokens, plus, for pairs with no common token,
   on the entry lengths that can still reach the needed score (a pair of token-disjoint
-  strings scores at most ``200 * min(len) / (len_a + len_b)``). Both rules are exact.
+  strings scores at most ``200 * min(len) / (len_a + len_b)``). Both rules are exact, and
+  exact bounds computed in the JVM keep hopeless pairs away from the Python scorer.
 """
 
 from __future__ import annotations
@@ -54,54 +55,102 @@ def containment_pairs(queries: DataFrame, vocab: DataFrame, q: str = "q", term:
     return cand.where(F.col(term).contains(F.col(q))).distinct()
 
 
-def _token_pairs(queries: DataFrame, vocab: DataFrame, q: str, term: str) -> DataFrame:
-    qt = queries.select(q, F.explode(sim.tokens(F.col(q))).alias("tok")).distinct()
-    vt = vocab.select(term, F.explode(sim.tokens(F.col(term))).alias("tok")).distinct()
-    return qt.join(vt, "tok").select(q, term).distinct()
+# Characters with their own histogram slot; everything else shares one slot.
+HISTOGRAM_CHARS = "abcdefghijklmnopqrstuvwxyz0123456789 "
 
 
-def _band_pairs(queries: DataFrame, vocab: DataFrame, q: str, term: str, floor: Column) -> DataFrame:
-    """Pairs whose token-disjoint length bound reaches ``floor`` (a column of ``queries``)."""
-    vl = vocab.select(term, F.length(sim.sorted_token_text(F.col(term))).alias("len")).where(F.col("len") > 0)
-    max_len = vl.agg(F.max("len").alias("max_len")).withColumn("k", F.lit(1))
-    la = F.length(sim.sorted_token_text(F.col(q)))
-    s = F.least(F.greatest(floor, F.lit(0.0)), F.lit(100.0))
-    lo = F.when(s <= 0, F.lit(1)).otherwise(F.ceil(la * s / (F.lit(200.0) - s)))
-    hi_raw = F.when(s <= 0, F.col("max_len")).otherwise(F.floor(la * (F.lit(200.0) - s) / s))
-    qs = (queries.withColumn("k", F.lit(1)).join(max_len, "k")
-          .where(la > 0)
-          .select(q, F.explode(F.sequence(F.greatest(lo, F.lit(1)).cast("int"),
-                                          F.least(hi_raw, F.col("max_len")).cast("int"))).alias("len")))
-    return qs.join(vl, "len").select(q, term)
+def _profile(c: Column, prefix: str) -> list[Column]:
+    """Distinct tokens, length of their sorted text, and one count column per histogram slot."""
+    toks = F.array_sort(sim.tokens(c))
+    text = F.array_join(toks, " ")
+    counts = [F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit(""))) for ch in HISTOGRAM_CHARS]
+    other = F.length(text) - sum(counts[1:], counts[0])
+    cols = [toks.alias(f"{prefix}t"), F.length(text).alias(f"{prefix}l")]
+    cols += [x.alias(f"{prefix}h{i}") for i, x in enumerate([*counts, other])]
+    return cols
+
+
+def _bound_columns(q: str, term: str) -> list[Column]:
+    """Exact lower and upper bounds of the token-set score of a profiled pair.
+
+    With A, B the token sets, I = A & B and the sorted texts IA, IB: LCS(I, IA) = len(I)
+    because I is a prefix of IA, so r(I, IA) and r(I, IB) follow from lengths alone, and
+    LCS(IA, IB) is at most the overlap of their character histograms, which are those of
+    the whole token texts of the two strings. Histograms are per distinct string; the
+    per-pair overlap is plain column arithmetic inside generated code.
+    """
+    inter = F.array_intersect("qt", "tt")
+    li = F.when(F.size(inter) > 0, F.length(F.array_join(inter, " "))).otherwise(F.lit(0))
+    subset = (F.size(inter) > 0) & ((F.size(inter) == F.size("qt")) | (F.size(inter) == F.size("tt")))
+    r_ia = F.when(li > 0, F.lit(200.0) * li / (li + F.col("ql"))).otherwise(F.lit(0.0))
+    r_ib = F.when(li > 0, F.lit(200.0) * li / (li + F.col("tl"))).otherwise(F.lit(0.0))
+    r_ab = _histogram_bound()
+    lower = F.when(subset, F.lit(100.0)).otherwise(F.greatest(r_ia, r_ib))
+    upper = F.when(subset, F.lit(100.0)).otherwise(F.greatest(r_ia, r_ib, r_ab))
+    return [F.col(q), F.col(term), lower.alias("lower"), upper.alias("upper")]
 
 
 def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term: str = "term",
                       threshold: float | None = None, k: int | None = None) -> DataFrame:
     """(q, term, score) for every pair that can score ``threshold`` or reach the top ``k``.
 
-    With a threshold, token-disjoint pairs are limited by the length bound. Without one,
-    the k-th best score among token-sharing pairs is the bound of each search; a search
-    with fewer than k such pairs considers its whole vocabulary.
+    Candidates are pairs sharing a token plus token-disjoint pairs whose lengths allow the
+    needed score (a token-disjoint pair scores at most 200 * min(len) / (len_a + len_b)).
+    Exact bounds computed in the JVM then drop pairs that cannot reach the threshold (or,
+    for top-k, the k-th best guaranteed score of their search) before the remaining pairs
+    are scored in Python. A search with fewer than k token-sharing pairs considers every
+    entry its bounds allow.
     """
-    qs = queries.select(q).where(F.length(F.col(q)) > 0).distinct()
-    voc = vocab.select(term).where(F.col(term).isNotNull()).distinct()
-    shared = _token_pairs(qs, voc, q, term).withColumn("score", sim.token_set_similarity(q, term))
+    qp = queries.select(q).where(F.length(F.col(q)) > 0).distinct().select(q, *_profile(F.col(q), "q"))
+    vp = vocab.select(term).where(F.col(term).isNotNull()).distinct().select(term, *_profile(F.col(term), "t"))
+    qt = qp.select(q, F.explode("qt").alias("tok"))
+    vt = vp.select(term, F.explode("tt").alias("tok"))
+    shared_keys = qt.join(vt, "tok").select(q, term).distinct()
+    shared = shared_keys.join(qp, q).join(vp, term).select(*_bound_columns(q, term))
     if threshold is not None:
-        floors = qs.withColumn("floor", F.lit(float(threshold)))
+        floors = qp.select(q, F.lit(float(threshold)).alias("floor"))
     else:
-        w = Window.partitionBy(q).orderBy(F.desc("score"), F.asc(term))
+        w = Window.partitionBy(q).orderBy(F.desc("lower"), F.asc(term))
         kth = (shared.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == k)
-               .select(q, F.col("score").alias("floor")))
-        floors = qs.join(kth, q, "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    band = _band_pairs(floors, voc, q, term, F.col("floor"))
-    extra = band.join(shared.select(q, term), [q, term], "left_anti").withColumn(
-        "score", sim.token_set_similarity(q, term))
-    out = shared.unionByName(extra)
+               .select(q, F.col("lower").alias("floor")))
+        floors = qp.select(q).join(kth, q, "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
+    # Token-disjoint candidates: each search meets the entries whose text length allows
+    # its floor, with both profiles already on the rows, so bounds need no further join.
+    # The longest entry text bounds the span of a search whose floor is 0 (one scalar).
+    longest = vp.agg(F.max("tl")).first()[0] or 0
+    s = F.least(F.greatest(F.col("floor"), F.lit(0.0)), F.lit(100.0))
+    la = F.col("ql")
+    lo = F.when(s <= 0, F.lit(1)).otherwise(F.ceil(la * s / (F.lit(200.0) - s)))
+    hi = F.when(s <= 0, F.lit(longest)).otherwise(F.floor(la * (F.lit(200.0) - s) / s))
+    spans = (qp.join(floors, q).where(la > 0)
+             .withColumn("tl", F.explode(F.sequence(F.greatest(lo, F.lit(1)).cast("int"),
+                                                    F.least(hi, F.lit(longest)).cast("int")))))
+    # The histogram bound is plain arithmetic, so it runs first; only its survivors are
+    # checked for shared tokens (those pairs are already among the token-sharing ones).
+    band = (spans.join(vp, "tl").where(_histogram_bound() >= F.col("floor"))
+            .where(F.size(F.array_intersect("qt", "tt")) == 0)
+            .select(*_bound_columns(q, term), "floor").where(F.col("upper") >= F.col("floor")))
+    cand = shared.join(floors, q).where(F.col("upper") >= F.col("floor")).unionByName(band).drop("floor")
+    out = _score(cand, q, term)
     if threshold is not None:
         out = out.where(F.col("score") >= F.lit(float(threshold)))
     return out
 
 
+def _histogram_bound() -> Column:
+    slots = len(HISTOGRAM_CHARS) + 1
+    overlap = sum((F.least(F.col(f"qh{i}"), F.col(f"th{i}")) for i in range(1, slots)),
+                  F.least(F.col("qh0"), F.col("th0")))
+    total = F.col("ql") + F.col("tl")
+    return F.when(total > 0, F.lit(200.0) * overlap / total).otherwise(F.lit(0.0))
+
+
+def _score(cand: DataFrame, q: str, term: str) -> DataFrame:
+    """Exact scores: the bound when it is tight, the Python scorer otherwise."""
+    return cand.select(q, term, F.when(F.col("lower") == F.col("upper"), F.col("lower"))
+                       .otherwise(sim.token_set_similarity(q, term)).alias("score"))
+
+
 def fuzzy_top(queries: DataFrame, vocab: DataFrame, k: int, threshold: float | None = None,
               q: str = "q", term: str = "term") -> DataFrame:
     """The k best-scoring vocabulary entries per search (ties by entry), rank 1..k."""
