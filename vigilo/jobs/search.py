@@ -38,7 +38,10 @@ class SearchContext:
         return self._payloads if self._payloads is not None else self.data.table("api_payloads")
 
     def drug_dict(self) -> DataFrame:
-        return marts.drug_dictionary(self.data.drug_slim)
+        """The drug-name dictionary, materialised once: every matcher branch reads it."""
+        if getattr(self, "_drug_dict", None) is None:
+            self._drug_dict = share(marts.drug_dictionary(self.data.drug_slim))
+        return self._drug_dict
 
     def concepts_by_key(self) -> DataFrame:
         """Concept facts keyed by the trimmed lower-case payload query (latest fetch wins)."""

@@ -86,9 +86,25 @@ def _role_rows(df: DataFrame, cohort: DataFrame, reqs: DataFrame) -> DataFrame:
         flt.request_role_ok())
 
 
+class CohortTables:
+    """The slim tables restricted to the cases of all cohorts of a page, materialised once.
+
+    Every panel reads these instead of the full tables, so the cohort semi join and the
+    upstream curation run once per page rather than once per panel.
+    """
+
+    def __init__(self, data, cohort: DataFrame):
+        from vigilo.session import share
+
+        ids = cohort.select("primaryid").distinct()
+        for name in ("demo_slim", "drug_slim", "reac_slim", "outc_slim", "rpsr_slim", "indi_slim"):
+            setattr(self, name, share(getattr(data, name).join(ids, "primaryid", "left_semi")))
+
+
 def drug_page(data, requests: DataFrame, names: DataFrame, cohort: DataFrame) -> DataFrame:
     """Drug page: KPIs, recent records, trend, sex, age, co-reported drugs, reactions,
     outcomes, report sources, countries and indications of each drug search."""
+    data = CohortTables(data, cohort)
     reqs = request_filters(requests)
     limit = reqs.select("request_id", "top_n")
     kpi = kpi_panel(ms.outcome_kpis(cohort, data.outc_slim, BY))
@@ -140,6 +156,7 @@ def case_listing(data, cohort: DataFrame, reqs: DataFrame, cols: Sequence[str],
 def provider_page(data, requests: DataFrame, names: DataFrame | None, cohort: DataFrame) -> DataFrame:
     """Provider view: ingredients, doses, roles, routes, forms, frequencies, reactions,
     outcomes, indications and the case listing."""
+    data = CohortTables(data, cohort)
     reqs = request_filters(requests)
     limit = reqs.select("request_id", "top_n")
     own = own_records(data, cohort, names, reqs)
@@ -175,6 +192,7 @@ def provider_page(data, requests: DataFrame, names: DataFrame | None, cohort: Da
 def drug_manufacturer_page(data, requests: DataFrame, names: DataFrame | None, cohort: DataFrame) -> DataFrame:
     """Drug-by-manufacturer view: ingredients, trend, manufacturers, countries, outcomes,
     dose forms and a case listing."""
+    data = CohortTables(data, cohort)
     reqs = request_filters(requests)
     limit = reqs.select("request_id", "top_n")
     own = own_records(data, cohort, names, reqs)
@@ -196,6 +214,7 @@ def drug_manufacturer_page(data, requests: DataFrame, names: DataFrame | None, c
 def manufacturer_page(data, requests: DataFrame, cohort: DataFrame) -> DataFrame:
     """Manufacturer page: KPIs with drug and country counts, trend, drugs, ingredients,
     outcomes, indications, countries and a case listing."""
+    data = CohortTables(data, cohort)
     reqs = request_filters(requests)
     limit = reqs.select("request_id", "top_n")
     kpis = ms.outcome_kpis(cohort, data.outc_slim, BY)
