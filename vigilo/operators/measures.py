@@ -23,13 +23,20 @@ def count_cases(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> D
 
 def rank_rows(df: DataFrame, order: Sequence[Column], limit: int | Column | None, by: Sequence[str] = (),
               rank_col: str | None = None) -> DataFrame:
-    """Keep the first ``limit`` rows in ``order`` (per ``by`` group), optionally numbering them."""
-    if not by and rank_col is None and not isinstance(limit, Column):
+    """Keep the first ``limit`` rows in ``order`` (per ``by`` group), optionally numbering them.
+
+    Without groups the limit is applied first (a distributed top-k), so only the kept rows
+    meet the single-partition window that numbers them.
+    """
+    if not by and not isinstance(limit, Column):
         out = df.orderBy(*order)
-        return out.limit(limit) if limit is not None else out
+        if limit is not None:
+            out = out.limit(limit)
+        if rank_col is None:
+            return out
+        return out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    rn = F.row_number().over(w)
-    out = df.withColumn("_rn", rn)
+    out = df.withColumn("_rn", F.row_number().over(w))
     if limit is not None:
         out = out.where(F.col("_rn") <= (limit if isinstance(limit, Column) else F.lit(limit)))
     if rank_col:
@@ -134,6 +141,7 @@ def dose_label(amt: Column | str = "dose_amt", unit: Column | str = "dose_unit")
 def category_share(counts: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Each category's share of the summed counts, after dropping blank and placeholder labels."""
     kept = counts.where(~tx.is_placeholder(key))
+    # One row per category (a handful of codes per cohort), so the window stays tiny.
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     total = F.sum("n_cases").over(w)
     return kept.withColumn("share_pct", F.col("n_cases").cast("double") / total.cast("double") * F.lit(100.0))
