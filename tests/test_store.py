@@ -69,3 +69,19 @@ def test_upsert_actions_from_raw(spark, tiny):
     total = sum(r["count"] for r in rows)
     assert total == ReportData(spark, tiny).winners.count()
     assert upsert_quarter(spark, tiny).where(F.col("caseid").isNotNull()).select("caseid").distinct().count() == total
+
+
+def test_catalog_tables_match_marts_and_reregister(spark, tiny, scratch):
+    names = ("drug_summary", "reac_slim")
+    mart_build.build(spark, ReportData(spark, tiny), scratch, names=names)
+    for _ in range(2):
+        out = {r.table_name: r.n_rows for r in mart_build.register(spark, scratch, "ae_test", names).collect()}
+        for m in names:
+            stored = spark.read.parquet(store.latest_complete(spark, f"{scratch}/{m}"))
+            cols = sorted(stored.columns)
+            table = spark.table(f"ae_test.{m}")
+            assert out[f"ae_test.{m}"] == stored.count()
+            assert rows_key(spark_rows(table.select(cols))) == rows_key(spark_rows(stored.select(cols)))
+    spark.sql("USE ae_test")
+    assert spark.table("drug_summary").count() == out["ae_test.drug_summary"]
+    spark.sql("USE default")

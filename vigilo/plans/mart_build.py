@@ -100,16 +100,24 @@ class MartData:
 
 
 def register(spark: SparkSession, target: str, database: str = "ae", names: Sequence[str] = MART_NAMES) -> DataFrame:
-    """Replace ``database.<mart>`` catalog tables with the stored marts; (table_name, n_rows)."""
+    """Point ``database.<mart>`` catalog tables at the newest complete stored marts.
+
+    Each table is dropped and created again over the mart's version folder, so its rows and
+    schema are exactly the mart's; dropping an external table never deletes data.
+    Returns (table_name, n_rows).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for m in names:
-        df = store.read_latest(spark, f"{target}/{m}")
-        if df is None:
+        path = store.latest_complete(spark, f"{target}/{m}")
+        if path is None:
             raise FileNotFoundError(f"mart {m} has no complete version under {target}")
-        name = f"{database}.{m}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
-        rows.append((name, int(spark.table(name).count())))
+        name = f"`{database}`.`{m}`"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(f"{database}.{m}", path=path, source="parquet")
+        if m in PARTITIONED:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        rows.append((f"{database}.{m}", int(spark.table(f"{database}.{m}").count())))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
