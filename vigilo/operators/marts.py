@@ -51,7 +51,7 @@ def postings(df: DataFrame, key: str) -> DataFrame:
     """Inverted index: key -> ids sorted as text, with their number.
 
     Ids are de-duplicated per key first (a shuffle on (key, id), so no hot key is one
-    group), then gathered. The gathered array is the contract's shape: a single value
+    group), then gathered. The gathered array is the mart's published shape: a single value
     holding every id of a key. ``bucketed_postings`` gives the spill-friendly form.
     """
     pairs = df.select(key, "primaryid").distinct()
