@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A caller may pass ``fallback`` for sessions where the setting is unset (local tests);
-    the fallback is then recorded in the session so later reads agree.
+    Where the setting is absent, a session on one machine gets ``fallback`` or else a new
+    scratch folder, which is recorded for later reads. On a cluster the executors could not
+    share such a folder, so the setting is required there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not current:
+        if not sc.master.partition("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        current = fallback or tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def share(df: DataFrame) -> DataFrame:
@@ -66,14 +70,5 @@ def share(df: DataFrame) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A folder for job outputs under the session's shared checkpoint folder.
-
-    Where ``spark.checkpoint.dir`` is unset (local runs and tests) a fresh scratch folder
-    is created and recorded as the session's checkpoint folder.
-    """
-    import tempfile
-
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
-    return f"{base.rstrip('/')}/{name}"
+    """A folder for job outputs under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
