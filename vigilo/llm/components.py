@@ -22,8 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        edges = _hook(both, F.col("b") > F.col("a"))
-        edges = share(_hook(edges, F.lit(True)))
+        edges = share(_hook(_hook(both, F.col("b") > F.col("a")), F.lit(True)))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

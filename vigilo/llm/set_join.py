@@ -8,11 +8,14 @@ families:
 
 1. Two sets that differ in at most D shingles agree on at least one of D + 1 parts of the
    hash range. Every set sends a signature of each part, and sets with an equal signature
-   belong to one family. This loses no link. Repeats within a map task are linked there,
+   belong to one family. This loses no link. D grows with the size of the smaller set, so
+   a set takes part once for each range of sizes that its partners can have, and families
+   never reach from small sets to large ones. Repeats within a map task are linked there,
    so a signature that very many near copies share does not gather in one task.
 2. Families are packed into blocks. A family too large for a block is cut into chunks and
    every pair of chunks becomes a block of its own.
-3. Each block builds its inverted lists and searches them for every set.
+3. Each block builds its inverted lists and searches them for every set. It reports which
+   sets are connected, not every link.
 
 Equal sets are one set throughout, whatever the number of copies.
 """
@@ -80,8 +83,8 @@ def keep_one_per_class(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component)`` for every row; a component is a set id."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sets = share(texts.mapInArrow(_described(size),
-                                  "doc_id long, text_key long, n_shingles long, set_id long"))
+    sets = share(texts.mapInArrow(_described(size, percent),
+                                  "doc_id long, text_key long, n_shingles long, set_id long, seats array<long>"))
     reach = _components_of_sets(texts, sets, size, percent)
     return (sets.join(reach, "set_id", "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("component")))
@@ -93,20 +96,22 @@ def _components_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: i
     signatures = texts.select("text").mapInArrow(
         _signed(size, percent, buckets), "bucket int, signatures binary, links binary")
     met = signatures.groupBy("bucket").applyInArrow(_meet, "a long, b long")
-    families = share(connected_components(met).withColumnRenamed("node", "set_id"))
+    families = share(connected_components(met))
 
     n_blocks = families.count() // BLOCK_SETS + 1
     large = (families.groupBy("component").count().where(F.col("count") > BLOCK_SETS)
              .select("component", F.ceil(F.col("count") / BLOCK_SETS).cast("int").alias("chunks")))
-    placed = families.join(large, "component", "left").select(
+    seats = (sets.select("set_id", "text_key", F.explode("seats").alias("node"))
+             .join(families, "node").groupBy("set_id", "node", "component").agg(F.min("text_key").alias("text_key")))
+    seated = share(seats)
+    placed = seated.join(large, "component", "left").select(
         "set_id", F.col("chunks").isNotNull().alias("cut"),
         F.when(F.col("chunks").isNull(), F.pmod(F.xxhash64("component"), F.lit(n_blocks)))
         .otherwise(F.col("component")).alias("block"),
         F.coalesce(F.pmod(F.xxhash64("set_id"), F.col("chunks")), F.lit(0)).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)).alias("other"))
+        F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)).alias("other")).distinct()
 
-    wanted = (sets.join(families, "set_id", "left_semi").groupBy("set_id")
-              .agg(F.min("text_key").alias("text_key")).select("text_key"))
+    wanted = seated.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
     members = (texts.join(counted(wanted), "text_key", "left_semi").select("text")
                .mapInArrow(_packed(size), "set_id long, elements binary")
                .groupBy("set_id").agg(F.first("elements").alias("elements")))
@@ -126,7 +131,7 @@ def _set_ids(sets: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, first, mix(total ^ count.astype(np.uint64))
 
 
-def _described(size: int):
+def _described(size: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -135,10 +140,16 @@ def _described(size: int):
                 rows, first, set_ids = _set_ids(sets)
                 n[rows] = np.diff(first, append=len(sets.row))
                 ids[rows] = set_ids
+                held = [(np.flatnonzero(chosen), seats) for chosen, seats, _ in _seats(n, ids, percent)]
+                order = np.argsort(np.concatenate([row for row, _ in held]), kind="stable")
+                ends = np.cumsum(sum(np.bincount(row, minlength=len(n)) for row, _ in held))
+                seats = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], ends]), pa.int32()),
+                    pa.array(np.concatenate([seat for _, seat in held])[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), part.column("text_key"),
-                     pa.array(n), pa.array(ids.view(np.int64))],
-                    ["doc_id", "text_key", "n_shingles", "set_id"])
+                     pa.array(n), pa.array(ids.view(np.int64)), seats],
+                    ["doc_id", "text_key", "n_shingles", "set_id", "seats"])
     return describe
 
 
@@ -159,21 +170,34 @@ def _differences(n: np.ndarray, percent: int) -> np.ndarray:
     return n * (100 - percent) // percent
 
 
-def _signatures(sets: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signature and set id of every part of every set.
+def _seats(count: np.ndarray, ids: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ranges of partner sizes that sets take part in.
 
-    The number of parts follows from the size of the smaller set of a pair, so a set is cut
-    for its own size and for every smaller size that could still link with it. Parts without
-    shingles don't count; where too few others remain, the set is cut again by another hash.
+    Each entry has the sets chosen, their ids in that range, and the differences allowed. The
+    range follows from the smaller set of a pair, so a set is in the range of its own size
+    and in those of all smaller sizes that could still link with it.
     """
-    rows, first, ids = _set_ids(sets)
-    count = np.diff(first, append=len(sets.row))
     own = np.searchsorted(_STEPS, _differences(count, percent))
     least = np.searchsorted(_STEPS, _differences(-(-count * percent // 100), percent))
     found = []
     for below in range(int((own - least).max(initial=0)) + 1):
-        chosen = own - below >= least
-        found += _parts(sets.hash, first[chosen], count[chosen], ids[chosen], _STEPS[own[chosen] - below], 0)
+        chosen = (own - below >= least) & (count > 0)
+        level = own[chosen] - below
+        found.append((chosen, mix(ids[chosen] + level.astype(np.uint64)), _STEPS[level]))
+    return found
+
+
+def _signatures(sets: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signature and seat of every part of every set.
+
+    Parts without shingles don't count; where too few others remain, the set is cut again by
+    another hash.
+    """
+    _, first, ids = _set_ids(sets)
+    count = np.diff(first, append=len(sets.row))
+    found = []
+    for chosen, seats, differences in _seats(count, ids, percent):
+        found += _parts(sets.hash, first[chosen], count[chosen], seats, differences, 0)
     return (np.concatenate([x for x, _ in found] or [np.zeros(0, np.uint64)]),
             np.concatenate([x for _, x in found] or [np.zeros(0, np.uint64)]))
 
@@ -185,7 +209,7 @@ def _parts(elements: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
     owner = np.repeat(np.arange(len(first)), count)
     value = elements[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[owner]]
     if attempt == 8:  # each shingle is a part: always more parts than differences
-        return [(mix(value + np.uint64(attempt)), ids[owner])]
+        return [(mix(value + differences[owner].astype(np.uint64)), ids[owner])]
     parts = np.where(differences == 0, 1, differences + differences // 16 + 2).astype(np.uint64)
     place = (mix(value + np.uint64(attempt)) >> np.uint64(32)) if attempt else value >> np.uint64(16)
     key = (owner.astype(np.uint64) << np.uint64(32)) | (place * parts[owner] >> np.uint64(32))
@@ -195,7 +219,8 @@ def _parts(elements: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
         key, weight = key[order], weight[order]
     begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     holder = (key[begins] >> np.uint64(32)).astype(np.int64)
-    found = [(mix(np.add.reduceat(weight, begins)), ids[holder])]
+    signature = mix(np.add.reduceat(weight, begins) + differences[holder].astype(np.uint64))
+    found = [(signature, ids[holder])]
     few = np.bincount(holder, minlength=len(first)) <= differences
     return found + _parts(elements, first[few], count[few], ids[few], differences[few], attempt + 1)
 
@@ -241,12 +266,25 @@ def _meet(table: pa.Table) -> pa.Table:
 def _searched(percent: int):
     def search(block: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in block["elements"]]
-        a, b = linked_pairs(sets, percent)
-        ids = block["set_id"].to_numpy()
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+        head = _connected(len(sets), *linked_pairs(sets, percent))
+        ids, linked = block["set_id"].to_numpy(), head != np.arange(len(sets))
+        return pd.DataFrame({"a": ids[linked], "b": ids[head[linked]]})
     return search
 
 
+def _connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position that each of ``n`` positions reaches over the pairs."""
+    head = np.arange(n)
+    while True:
+        lower = head.copy()
+        np.minimum.at(lower, a, head[b])
+        np.minimum.at(lower, b, head[a])
+        lower = lower[lower]
+        if (lower == head).all():
+            return head
+        head = lower
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of ``sets`` (sorted, distinct) with the required similarity."""
     size = np.array([len(x) for x in sets], np.int64)
