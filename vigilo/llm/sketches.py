@@ -88,17 +88,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     that repeat id and text count as one document here, but each gets its result.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
-    texts = (rows.groupBy("doc_id", "text_key").agg(F.first("text").alias("text"), F.count("*").alias("repeats"))
-             .where("repeats > 0"))  # both uses below read all columns, so that they share one shuffle
-    follows = _next_rows(docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.length(text).alias("n_chars")))
-
-    heads = (_matching(texts, follows, "next")
-             .select(F.col("follows.own").alias("own"), fingerprint(F.col("text")).alias("next_fingerprint"),
-                     F.left("text", F.floor(F.col("follows.n_chars") / 4).cast("int")).alias("head"), "repeats")
-             .where("repeats > 0").drop("repeats"))
-    joined = texts.join(heads, F.col("doc_id").eqNullSafe(F.col("own.doc_id"))
-                        & (F.col("text_key") == F.col("own.text_key")))
+    # One key without nulls serves the grouping and both joins, so texts are shuffled once.
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
+    texts = rows.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"),
+                                    F.count("*").alias("repeats"))
+    follows = _next_rows(rows.select("doc_id", "key", F.length("text").alias("n_chars")))
+    # Reads the same columns as the other use of the texts, so that they share the shuffle.
+    heads = (texts.join(follows, texts["key"] == follows["next.key"]).where("repeats > 0 OR doc_id IS NULL")
+             .select(F.col("own.key").alias("of_key"), fingerprint(F.col("text")).alias("next_fingerprint"),
+                     F.left("text", F.floor(F.col("n_chars") / 4).cast("int")).alias("head")))
+    joined = texts.join(heads, F.col("key") == F.col("of_key"))
     n = F.length("text")
     edited = F.concat(F.left("text", (n - F.floor(n / 4)).cast("int")), F.col("head"))
     return (joined.select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"),
@@ -108,20 +107,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                     F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")).drop("copy"))
 
 
-def _matching(texts: DataFrame, follows: DataFrame, side: str) -> DataFrame:
-    pairs = follows.select(F.struct("*").alias("follows"), F.col(f"{side}.doc_id").alias("id"),
-                           F.col(f"{side}.text_key").alias("key"))
-    return texts.join(pairs, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-
-
 def _next_rows(keys: DataFrame) -> DataFrame:
     """``own`` and ``next`` key of every distinct row, and the row's ``n_chars``.
 
     Rows are dealt out by ranges of the id and follow each other within a range. Only the
     first row of each range is needed to close the gaps between ranges.
     """
-    own = F.struct("doc_id", "text_key").alias("own")
-    ranged = share(keys.distinct().repartitionByRange("doc_id", "text_key")
+    own = F.struct("doc_id", "key").alias("own")
+    ranged = share(keys.distinct().repartitionByRange("doc_id", "key")
                    .select(own, "n_chars", F.spark_partition_id().alias("range")))
     by_range = Window.orderBy("range")  # one row per range
     firsts = ranged.groupBy("range").agg(F.min("own").alias("first"))
