@@ -17,12 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered in one task; each round is checkpointed. Loops and repeated edges are
     harmless, no edges give no rows.
     """
-    edges = share(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
-                                               F.least("a", "b").alias("b")).distinct())
+    edges = _settled(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
+                                                  F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        edges = share(_hook(_hook(both, F.col("b") > F.col("a")), F.lit(True)))
+        edges = _settled(_hook(both, F.col("b") > F.col("a")))
+        edges = _settled(_hook(edges, F.lit(True)).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -36,4 +37,10 @@ def _hook(edges: DataFrame, which: F.Column) -> DataFrame:
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     moved = edges.where(which).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
-    return moved.union(own).where("a != b").distinct()
+    return moved.union(own).where("a != b")
+
+
+def _settled(edges: DataFrame) -> DataFrame:
+    """Checkpoint the edges, and leave few of them in few partitions."""
+    edges = share(edges)
+    return edges.coalesce(edges.count() // 200_000 + 1)
