@@ -1,4 +1,4 @@
-"""Short display names for drug concept names, built from Spark string expressions."""
+"""Short display names for drug concept names."""
 
 from __future__ import annotations
 
@@ -7,35 +7,30 @@ from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
 
-# Dose-form words and phrases removed from concept names, longest alternatives first.
-FORM_PHRASES = ("extended release", "oral tablet", "tablet", "capsule", "solution", "injection",
-                "suspension", "powder", "release", "hour", "hr")
-# Strength units removed together with the number before them.
+# What a display name leaves out: dose forms, and numbers followed by a unit of strength.
+DOSE_FORMS = ("extended release", "oral tablet", "tablet", "capsule", "solution", "injection",
+              "suspension", "powder", "release", "hour", "hr")
 STRENGTH_UNITS = ("MG", "MCG", "G", "ML", "IU")
 
-
-def title_runs(c: Column) -> Column:
-    """Capitalise every run of letters: upper-case first letter, lower-case rest."""
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    fixed = F.transform(runs, lambda r: F.when(
-        r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-        .otherwise(r))
-    return F.array_join(fixed, "")
+_BRACKETED = r"\[([^\]]*)\]"
+_LEFT_OUT = rf"(?i)\b(?:{'|'.join(DOSE_FORMS)}|[0-9]+(?:\.[0-9]+)?\s*(?:{'|'.join(STRENGTH_UNITS)}))\b"
 
 
 def display_name(name: Column, query: Column) -> Column:
-    """Concept name without brackets, strengths and dose forms, title-cased, brand appended.
+    """Name the concept by its remaining words, with its brand (the first bracketed text) behind.
 
-    Falls back to the trimmed query when nothing is left.
+    Without remaining words the query names it. A null counts as empty.
     """
-    text = tx.strip(F.coalesce(name, F.lit("")))
-    brand = tx.strip(F.regexp_extract(text, r"\[([^\]]+)\]", 1))
-    base = tx.strip(F.regexp_replace(text, r"\[[^\]]+\]", ""))
-    base = F.regexp_replace(base, r"(?i)\b[0-9]+(\.[0-9]+)?\s*(" + "|".join(STRENGTH_UNITS) + r")\b", "")
-    base = F.regexp_replace(base, r"(?i)\b(" + "|".join(FORM_PHRASES) + r")\b", "")
-    base = F.regexp_replace(base, r"\s+/\s+", " / ")
-    base = F.regexp_replace(F.regexp_replace(base, r"\s+", " "), r"^[ ,\-/]+|[ ,\-/]+$", "")
-    base = F.when(base == "", tx.strip(F.coalesce(query, F.lit("")))).otherwise(base)
-    shown = title_runs(base)
-    return F.when(text == "", title_runs(tx.strip(F.coalesce(query, F.lit(""))))).when(
-        brand != "", F.concat(shown, F.lit(" ("), brand, F.lit(")"))).otherwise(shown)
+    name, asked = (F.coalesce(c, F.lit("")) for c in (name, query))
+    outside = F.array_join(F.split(name, _BRACKETED), "")
+    words = F.array_remove(F.split(F.regexp_replace(outside, _LEFT_OUT, ""), r"\s+"), "")
+    label = F.btrim(F.array_join(words, " "), F.lit(" ,-/"))
+    brand = F.nullif(tx.strip(F.regexp_extract(name, _BRACKETED, 1)), F.lit(""))
+    return F.concat_ws(" ", capitalised(F.when(label != "", label).otherwise(tx.strip(asked))),
+                       F.concat(F.lit("("), brand, F.lit(")")))
+
+
+def capitalised(phrase: Column) -> Column:
+    """Start every run of letters with a capital, and put its other letters in lower case."""
+    runs = F.split(phrase, r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})")
+    return F.array_join(F.transform(runs, F.initcap), "")

@@ -82,10 +82,14 @@ def disproportionality(drug_slim: DataFrame, reac_slim: DataFrame, min_a: int =
     return t.select("drugname", "pt", "a", "b", "c", "d", "prr", "chi2", signal.alias("signal"))
 
 
-def approx_case_counts(drug_slim: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cases per drug name: one pass, no id shuffle."""
+def approx_case_counts(drug_slim: DataFrame, log_size: int = 14) -> DataFrame:
+    """Sketch-based estimate of distinct cases per drug name: one pass, no id shuffle.
+
+    A sketch of 2^log_size cells counts small sets exactly, and errs by about 1 % on large ones.
+    """
+    sketch = F.hll_sketch_agg("primaryid", F.lit(log_size))
     return (drug_slim.where(tx.not_blank("drugname")).groupBy("drugname")
-            .agg(F.approx_count_distinct("primaryid", rsd).cast("double").alias("n_cases_est")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_cases_est")))
 
 
 def approx_age_quartiles(drug_slim: DataFrame, demo_slim: DataFrame, top: DataFrame,

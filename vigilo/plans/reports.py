@@ -61,9 +61,15 @@ def trend_panel(cohort: DataFrame, demo_slim: DataFrame, panel: str = "trend") -
     return _shape(t, panel, F.col("year_q"), F.col("n_cases"))
 
 
-def listing_panel(rows: DataFrame, panel: str, order: Sequence[Column], limit: int, cols: Sequence[str]) -> DataFrame:
-    """The first ``limit`` records per request in ``order``, each as JSON in ``detail``."""
-    ranked = ms.rank_rows(rows, order, limit, BY, "rank")
+def listing_panel(rows: DataFrame, panel: str, order: Sequence[Column], cols: Sequence[str],
+                  limit: int | None = None) -> DataFrame:
+    """The records of each request as JSON in ``detail``; readers page by their ``rank`` in ``order``.
+
+    With a ``limit`` only the first ones are listed.
+    """
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*BY).orderBy(*order)))
+    if limit is not None:
+        ranked = ranked.where(F.col("rank") <= limit)
     return _shape(ranked, panel, F.col("primaryid"), F.lit(None), F.col("rank"),
                   F.to_json(F.struct(*[F.col(c) for c in cols])))
 
@@ -111,9 +117,9 @@ def drug_page(data, requests: DataFrame, names: DataFrame, cohort: DataFrame) ->
     recent_rows = _role_rows(data.drug_slim, cohort, reqs)
     recent = listing_panel(
         recent_rows, "recent",
-        [F.desc("year_q"), F.asc("primaryid"), F.asc_nulls_last("drug_seq"), F.asc("drugname")], 100,
+        [F.desc("year_q"), F.asc("primaryid"), F.asc_nulls_last("drug_seq"), F.asc("drugname")],
         ["primaryid", "year_q", "drug_seq", "role_cod", "drugname", "prod_ai", "route", "dose_amt", "dose_unit",
-         "dose_form", "dose_freq"])
+         "dose_form", "dose_freq"], limit=100)
     sex = _shape(ms.sex_distribution(cohort, data.demo_slim, BY), "sex", F.col("sex"), F.col("n_cases"))
     age = _shape(ms.age_distribution(cohort, data.demo_slim, BY), "age_group", F.col("age_group"), F.col("n_cases"))
     others = data.drug_slim.join(cohort, "primaryid").join(
@@ -145,12 +151,12 @@ CASE_LISTING = ["primaryid", "event_dt", "drug_name", "country", "role", "route"
                 "outcomes", "top_indication", "lit_ref"]
 
 
-def case_listing(data, cohort: DataFrame, reqs: DataFrame, cols: Sequence[str], limit: int = 100) -> DataFrame:
-    """First page of each request's case table, newest event first."""
+def case_listing(data, cohort: DataFrame, reqs: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each request's whole case table, newest event first."""
     role_rows = _role_rows(data.drug_slim, cohort, reqs).drop("req_role")
     table = ls.case_table(cohort, data.demo_slim, role_rows, data.reac_slim, data.outc_slim, data.indi_slim,
                           by=tuple(BY))
-    return listing_panel(table, "cases", ls.listing_order(), limit, cols)
+    return listing_panel(table, "cases", ls.listing_order(), cols)
 
 
 def provider_page(data, requests: DataFrame, names: DataFrame | None, cohort: DataFrame) -> DataFrame:
