@@ -68,7 +68,7 @@ def place_documents(docs: DataFrame, weights: Sequence[tuple[float, float]] = RI
             .select("doc_id", "source", "size", "source_size", "target",
                     F.aggregate("reads", F.lit(0).cast("long"), lambda n, r: n + r["words"]).alias("taken"),
                     "reads", F.get("reads", F.lit(0))["position"].alias("position"), "text_key")
-            .repartitionByRange("position").sortWithinPartitions("position"))
+            .repartitionByRange("position", "text_key").sortWithinPartitions("position", "text_key"))
 
 
 def mixed_corpus(docs: DataFrame, weights: Sequence[tuple[float, float]] = RISING_WEIGHTS) -> DataFrame:
