@@ -73,3 +73,12 @@ def test_reaction_search_scores(spark):
     assert got[(2, "Dizziness")] == 100.0
     assert got[(2, "Dizziness postural")] == 100.0
     assert len([k for k in got if k[0] == 1]) == 8
+
+
+def test_equal_reaction_scores_follow_the_original_spelling(spark):
+    """Upper-case letters sort before lower-case ones, also where the list is cut."""
+    requests = spark.createDataFrame([("r1", "rash zz")], "request_id string, q string")
+    terms = spark.createDataFrame([("Rash he",), ("Rash HI",)], "pt string")
+    synonyms = spark.createDataFrame([], "phrase string, fragment string")
+    found = mt.search_reactions(requests, terms, synonyms, limit=1).collect()
+    assert [r.term for r in found] == ["Rash HI"]

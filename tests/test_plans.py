@@ -28,4 +28,4 @@ def test_quarter_filter_prunes_stored_partitions(spark, tiny, scratch):
     mart_build.build(spark, ReportData(spark, tiny), scratch, names=("reac_slim",))
     stored = mart_build.MartData(spark, scratch).reac_slim
     text = plan_text(stored.where(stored.year_q.isin("2024Q1", "2024Q2")))
-    assert "PartitionFilters: [year_q" in text and "2024Q1" in text
+    assert "PartitionFilters: [coalesce(year_q" in text and "2024Q1" in text

@@ -7,9 +7,11 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.compare import rows_key, spark_rows
+from vigilo.jobs import ingest, marts
 from vigilo.operators import curate, quality
 from vigilo.plans import mart_build, upsert
 from vigilo.sources import store
+from vigilo.sources.extracts import parse_tables
 from vigilo.sources.raw import REPORT_TABLES
 from vigilo.sources.tables import ReportData
 
@@ -31,15 +33,60 @@ def test_resume_skips_complete_marts(spark, tiny, scratch):
     assert again.status == "skipped"
 
 
-def test_compaction_keeps_rows(spark, tiny, scratch):
-    data = ReportData(spark, tiny)
-    mart_build.build(spark, data, scratch, names=("reac_slim", "drug_dictionary"))
-    out = mart_build.compact_marts(spark, scratch, f"{scratch}/compacted", names=("reac_slim", "drug_dictionary"))
-    for r in out.collect():
-        before = spark.read.parquet(store.latest_complete(spark, f"{scratch}/{r.table_name}"))
-        after = spark.read.parquet(store.latest_complete(spark, f"{scratch}/compacted/{r.table_name}"))
-        cols = sorted(before.columns)
-        assert rows_key(spark_rows(before.select(cols))) == rows_key(spark_rows(after.select(cols)))
+def same_rows(left, right) -> bool:
+    assert left.columns == right.columns
+    return rows_key(spark_rows(left)) == rows_key(spark_rows(right))
+
+
+def test_stored_marts_equal_their_plans(spark, odd, scratch):
+    """The odd tables hold invalid quarters, whose label is empty text and not NULL."""
+    mart_build.build(spark, ReportData(spark, odd), scratch)
+    plans = mart_build.builders(ReportData(spark, odd))
+    stored = mart_build.MartData(spark, scratch)
+    assert stored.demo_slim.where("year_q = ''").count() > 0
+    for name in mart_build.MART_NAMES:
+        assert same_rows(getattr(stored, name), plans[name]()), name
+    mart_build.register(spark, scratch, "ae_odd", ("demo_slim", "fact_drug_quarter"))
+    assert same_rows(spark.table("ae_odd.demo_slim"), stored.demo_slim)
+    mart_build.compact_marts(spark, scratch, f"{scratch}/compacted")
+    for name in mart_build.HOT_MARTS:
+        before = store.latest_complete(spark, f"{scratch}/{name}")
+        after = store.latest_complete(spark, f"{scratch}/compacted/{name}")
+        assert same_rows(store.read_version(spark, after), getattr(stored, name)), name
+        assert store.size_and_files(spark, after)[1] <= store.size_and_files(spark, before)[1], name
+
+
+def test_every_folder_has_its_own_marts(spark, tiny, odd):
+    assert ingest.mart_folder(spark, tiny) == ingest.mart_folder(spark, tiny)
+    assert ingest.mart_folder(spark, tiny) != ingest.mart_folder(spark, odd)
+
+
+def test_registering_keeps_the_data_of_a_managed_table(spark, tiny, scratch):
+    mart_build.build(spark, ReportData(spark, tiny), scratch, names=("drug_summary",))
+    spark.sql("CREATE DATABASE IF NOT EXISTS ae_own")
+    spark.range(3).write.saveAsTable("ae_own.drug_summary")
+    mart_build.register(spark, scratch, "ae_own", ("drug_summary",))
+    kept = [t.name for t in spark.catalog.listTables("ae_own") if t.name.startswith("drug_summary_replaced_")]
+    assert len(kept) == 1 and spark.table(f"ae_own.{kept[0]}").count() == 3
+
+
+def test_loading_jobs_store_their_tables(spark, odd, scratch):
+    data = ReportData(spark, odd)
+    raw = {t: data.raw(t) for t in REPORT_TABLES}
+    marts.curate_latest_cases(spark, odd, f"{scratch}/curated")
+    for t, df in curate.current_tables(raw).items():
+        assert same_rows(store.read_latest(spark, f"{scratch}/curated/{t}"), df), t
+    counts = {r.table_name: r for r in store.read_latest(spark, f"{scratch}/curated/row_counts").collect()}
+    assert {t: counts[t].n_before for t in raw} == {t: df.count() for t, df in raw.items()}
+
+    bad = ingest.validate_extracts(spark, odd, f"{scratch}/checked").agg(F.sum("n_rows")).first()[0]
+    assert store.read_latest(spark, f"{scratch}/checked/quarantine").count() == bad > 0
+    assert store.read_latest(spark, f"{scratch}/checked/drug").where(F.col("primaryid").isNull()).count() == 0
+
+    ingest.ingest_extracts(spark, odd, f"{scratch}/raw")
+    parsed = parse_tables(data.table("extract_lines"))
+    for t in REPORT_TABLES:
+        assert same_rows(store.read_latest(spark, f"{scratch}/raw/{t}"), parsed[t]), t
 
 
 def test_upsert_equals_full_curation_and_reruns_change_nothing(spark, odd, scratch):
@@ -61,14 +108,15 @@ def test_upsert_equals_full_curation_and_reruns_change_nothing(spark, odd, scrat
     assert len(store.list_children(spark, f"{scratch}/demo")) == versions
 
 
-def test_upsert_actions_from_raw(spark, tiny):
+def test_upsert_job_updates_its_store(spark, tiny, scratch):
     from vigilo.jobs.ingest import upsert_quarter
 
-    rows = upsert_quarter(spark, tiny).groupBy("action").count().collect()
-    assert {r.action for r in rows} <= {"inserted", "replaced", "kept"}
-    total = sum(r["count"] for r in rows)
-    assert total == ReportData(spark, tiny).winners.count()
-    assert upsert_quarter(spark, tiny).where(F.col("caseid").isNotNull()).select("caseid").distinct().count() == total
+    rows = upsert_quarter(spark, tiny, store_dir=scratch)
+    assert rows.columns == ["caseid", "primaryid", "version", "action"]
+    assert rows.where("action = 'inserted'").count() > 0
+    assert rows.count() == rows.select("caseid").distinct().count() == ReportData(spark, tiny).winners.count()
+    again = upsert_quarter(spark, tiny, store_dir=scratch)
+    assert {r.action for r in again.select("action").distinct().collect()} == {"kept"}
 
 
 def test_catalog_tables_match_marts_and_reregister(spark, tiny, scratch):
@@ -77,7 +125,7 @@ def test_catalog_tables_match_marts_and_reregister(spark, tiny, scratch):
     for _ in range(2):
         out = {r.table_name: r.n_rows for r in mart_build.register(spark, scratch, "ae_test", names).collect()}
         for m in names:
-            stored = spark.read.parquet(store.latest_complete(spark, f"{scratch}/{m}"))
+            stored = store.read_latest(spark, f"{scratch}/{m}")
             cols = sorted(stored.columns)
             table = spark.table(f"ae_test.{m}")
             assert out[f"ae_test.{m}"] == stored.count()

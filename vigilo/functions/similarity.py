@@ -78,8 +78,3 @@ def token_set_similarity(a: Column | str, b: Column | str) -> Column:
 def tokens(c: Column) -> Column:
     """Distinct whitespace tokens of a string column."""
     return F.array_distinct(F.filter(F.split(c, r"\s+"), lambda t: t != ""))
-
-
-def sorted_token_text(c: Column) -> Column:
-    """Distinct tokens sorted and joined by single spaces (the token-disjoint comparison text)."""
-    return F.array_join(F.array_sort(tokens(c)), " ")

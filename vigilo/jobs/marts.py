@@ -8,38 +8,58 @@ from pyspark.sql import functions as F
 from vigilo.functions import text as tx
 from vigilo.operators import curate, marts, slim
 from vigilo.operators.measures import rank_rows
+from vigilo.plans import loading
+from vigilo.session import work_folder
+from vigilo.sources import store
 from vigilo.sources.raw import REPORT_TABLES
 from vigilo.sources.tables import ReportData
 
 
-def curate_latest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each case: caseid, primaryid, version, quarter."""
+def curate_latest_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the current tables and return the latest version of each case.
+
+    ``target`` gets the current demo rows, the six child tables and the row counts before and
+    after. Returns caseid, primaryid, version, quarter.
+    """
+    target = target or work_folder(spark, f"curated-{store.new_version()}")
     data = ReportData(spark, data_dir)
-    return data.winners.select("caseid", "primaryid", "version", "quarter")
+    winners = loading.write_current(spark, {t: data.raw(t) for t in REPORT_TABLES}, target)
+    return winners.select("caseid", "primaryid", "version", "quarter")
+
+
+def _store_by_quarter(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    return store.read_version(spark, store.write_version(df, work_folder(spark, f"slim/{name}"), ["year_q"]))
 
 
 def demo_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).demo_slim
+    """One cleaned row per current case, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).demo_slim, "demo_slim")
 
 
 def drug_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).drug_slim
+    """Distinct cleaned drug records of current cases, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).drug_slim, "drug_slim")
 
 
 def reac_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).reac_slim
+    """Distinct reactions of current cases, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).reac_slim, "reac_slim")
 
 
 def outc_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).outc_slim
+    """Distinct outcomes of current cases, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).outc_slim, "outc_slim")
 
 
 def rpsr_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).rpsr_slim
+    """Distinct report sources of current cases, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).rpsr_slim, "rpsr_slim")
 
 
 def indi_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ReportData(spark, data_dir).indi_slim
+    """Distinct indications of current cases, stored by quarter."""
+    return _store_by_quarter(ReportData(spark, data_dir).indi_slim, "indi_slim")
 
 
 def dose_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

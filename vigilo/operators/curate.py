@@ -40,11 +40,8 @@ def winning_versions(demo: DataFrame) -> DataFrame:
 
 def winning_rows(demo: DataFrame, winners: DataFrame) -> DataFrame:
     """Demo rows (plus ``version``) that are their case's winner; repeats not yet removed."""
-    d = with_version(demo)
-    w = winners
-    cond = (d["caseid"].eqNullSafe(w["caseid"]) & (d["primaryid"] == w["primaryid"])
-            & (d["quarter"] == w["quarter"]) & (d["version"] == w["version"]))
-    return d.join(w, cond, "left_semi")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("caseid", "primaryid", "quarter", "version")]
+    return with_version(demo).alias("d").join(winners.alias("w"), same, "left_semi")
 
 
 def latest_case_versions(demo: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -72,26 +69,21 @@ def prune_children(child: DataFrame, current: DataFrame) -> DataFrame:
     return child.join(current.select("primaryid"), "primaryid", "left_semi")
 
 
-def current_tables(raw: dict[str, DataFrame], dedup: bool = True) -> dict[str, DataFrame]:
+def current_tables(raw: dict[str, DataFrame], winners: DataFrame | None = None) -> dict[str, DataFrame]:
     """Current-version demo (with ``version``) and the six pruned child tables.
 
-    With ``dedup`` the drug, ther and indi tables also lose exact duplicate rows.
+    The drug, ther and indi tables also lose exact duplicate rows.
     """
-    winners = winning_versions(raw["demo"])
-    out = {"demo": latest_case_versions(raw["demo"], winners)}
+    w = winners if winners is not None else winning_versions(raw["demo"])
+    out = {"demo": latest_case_versions(raw["demo"], w)}
     for name, df in raw.items():
         if name == "demo":
             continue
-        pruned = prune_children(df, winners)
-        out[name] = pruned.dropDuplicates() if (dedup and name in DEDUP_CHILDREN) else pruned
+        pruned = prune_children(df, w)
+        out[name] = pruned.dropDuplicates() if name in DEDUP_CHILDREN else pruned
     return out
 
 
-def curation_summary(current_demo: DataFrame) -> DataFrame:
-    """The curated case list: caseid, primaryid, version, quarter."""
-    return current_demo.select("caseid", "primaryid", "version", "quarter")
-
-
 def row_count_log(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Row counts per table before and after curation, as one small DataFrame."""
     def counts(tables: dict[str, DataFrame], name: str) -> DataFrame:

@@ -259,7 +259,8 @@ def search_reactions(reqs: DataFrame, vocabulary: DataFrame, synonyms: DataFrame
     # Candidates counted with repeats: one per (term, rule hit).
     counts = direct.groupBy("q").agg(F.count(F.lit(1)).alias("n"))
     short = qs.join(counts, "q", "left").where(F.coalesce("n", F.lit(0)) < limit).select("q")
-    fuzzy = fuzzy_top(short, tvoc.withColumnRenamed("t", "term"), limit, None).select(
+    # Cut only after the original spelling is back: equal scores are ordered by it.
+    fuzzy = scored_candidates(short, tvoc.withColumnRenamed("t", "term"), k=limit).select(
         "q", F.col("term").alias("t"), "score").join(voc, "t")
     fuzzy = (fuzzy.withColumn("_rn", F.row_number().over(
         Window.partitionBy("q").orderBy(F.desc("score"), F.asc("term")))).where(F.col("_rn") <= limit).drop("_rn"))

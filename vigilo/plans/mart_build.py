@@ -18,8 +18,9 @@ MART_NAMES = (
     "postings_quarter", "postings_drug", "postings_drug_role", "postings_reaction", "postings_manufacturer",
     "manufacturer_dictionary", "dose_buckets", "kpi_snapshot", "drug_dictionary",
 )
-# Slim tables are stored partitioned by quarter so quarter filters prune files.
-PARTITIONED = ("demo_slim", "drug_slim", "reac_slim", "outc_slim", "rpsr_slim", "indi_slim")
+# Stored partitioned by quarter, so quarter filters prune files.
+PARTITIONED = ("demo_slim", "drug_slim", "reac_slim", "outc_slim", "rpsr_slim", "indi_slim",
+               "fact_drug_quarter", "fact_reaction_quarter", "fact_manufacturer_quarter")
 # The most-read marts, rewritten by compaction.
 HOT_MARTS = ("demo_slim", "drug_slim", "reac_slim", "outc_slim", "rpsr_slim", "indi_slim",
              "fact_drug_quarter", "fact_reaction_quarter", "drug_dictionary", "manufacturer_dictionary")
@@ -77,7 +78,7 @@ def build(spark: SparkSession, data: ReportData, target: str, force: bool = Fals
             status = "built"
         else:
             status = "skipped"
-        n = spark.read.parquet(store.latest_complete(spark, table_dir)).count()
+        n = store.read_latest(spark, table_dir).count()
         rows.append((m, status, int(n)))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
@@ -99,11 +100,25 @@ class MartData:
         return df
 
 
+def _make_room(spark: SparkSession, name: str) -> None:
+    """Take an earlier table or view out of the way without deleting any data."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{store.new_version().replace('-', '_')}")
+
+
 def register(spark: SparkSession, target: str, database: str = "ae", names: Sequence[str] = MART_NAMES) -> DataFrame:
-    """Point ``database.<mart>`` catalog tables at the newest complete stored marts.
+    """Point ``database.<mart>`` catalog names at the newest complete stored marts.
 
-    Each table is dropped and created again over the mart's version folder, so its rows and
-    schema are exactly the mart's; dropping an external table never deletes data.
+    A mart stored by quarter becomes a view that gives its columns in order and the empty
+    quarter label as empty text; the others become external tables. An earlier managed table
+    of the same name is renamed, since dropping it would delete its data.
     Returns (table_name, n_rows).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -112,12 +127,15 @@ def register(spark: SparkSession, target: str, database: str = "ae", names: Sequ
         path = store.latest_complete(spark, f"{target}/{m}")
         if path is None:
             raise FileNotFoundError(f"mart {m} has no complete version under {target}")
-        name = f"`{database}`.`{m}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(f"{database}.{m}", path=path, source="parquet")
+        name = f"{database}.{m}"
+        _make_room(spark, name)
         if m in PARTITIONED:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        rows.append((f"{database}.{m}", int(spark.table(f"{database}.{m}").count())))
+            columns = ", ".join("coalesce(year_q, '') AS year_q" if c == "year_q" else f"`{c}`"
+                                for c in store.read_version(spark, path).columns)
+            spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet")
+        rows.append((name, int(spark.table(name).count())))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
@@ -129,9 +147,7 @@ def compact_marts(spark: SparkSession, target: str, out: str, names: Sequence[st
         src = store.latest_complete(spark, f"{target}/{m}")
         if src is None:
             raise FileNotFoundError(f"mart {m} has no complete version under {target}")
-        df = spark.read.parquet(src)
-        key = [c for c in df.columns if c != "year_q"][0]
-        path = store.compact(spark, src, f"{out}/{m}", key, "year_q" if "year_q" in df.columns else None)
-        rows.append((m, int(spark.read.parquet(path).count())))
+        path = store.compact(spark, src, f"{out}/{m}", store.read_version(spark, src).columns[0])
+        rows.append((m, int(store.read_version(spark, path).count())))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(rows, schema)

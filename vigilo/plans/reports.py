@@ -180,7 +180,7 @@ def provider_page(data, requests: DataFrame, names: DataFrame | None, cohort: Da
     fields_panel = ranked.select(
         "request_id", F.element_at(mapping, F.col("field")).alias("panel"), F.col("rank").cast("int").alias("rank"),
         F.col("key").cast("string").alias("key"), F.col("n_cases").cast("double").alias("value"),
-        F.lit(None).cast("string").alias("detail"))
+        F.when(F.col("field") == "role_cod", tx.role_label("key")).alias("detail"))
     dose = own.select("request_id", "primaryid", ms.dose_label().alias("dose"))
     parts = [
         top_panel(own, "prod_ai", "ingredients", limit),

@@ -96,14 +96,14 @@ def _split(text: Column) -> Column:
     return F.split(text, r"\$", -1)
 
 
-def parse_tables(lines: DataFrame, check_complete: bool = True) -> dict[str, DataFrame]:
-    """The seven raw report tables (all strings, plus ``quarter``) from landed file lines."""
+def parse_lines(lines: DataFrame, check_complete: bool = True) -> DataFrame:
+    """(table, quarter, m) of every data line of the chosen files, ``m`` mapping column to text."""
     files = classify_paths(lines)
     chosen = choose_files(files)
     if check_complete:
         guard = completeness_guard(chosen)
         chosen = chosen.join(guard, ["drop", "quarter"]).where(F.col("ok")).drop("ok")
-    text = decode_lines(lines).join(chosen, "path")
+    text = decode_lines(lines.join(chosen.select("path"), "path", "left_semi")).join(chosen, "path")
     first = text.where(F.col("line_no") == 1)
     trailing = F.col("text").endswith("$")
     htext = F.when(trailing, F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
@@ -113,21 +113,24 @@ def parse_tables(lines: DataFrame, check_complete: bool = True) -> dict[str, Dat
     body = F.when(F.col("trailing") & F.col("text").endswith("$"),
                   F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
     fields = data.select("table", "quarter", "path", "line_no", "names", _split(body).alias("vals"))
-    mapped = fields.select(
-        "table", "quarter", "path", "line_no",
+    return fields.select(
+        "table", "quarter",
         F.map_from_entries(F.filter(F.arrays_zip(F.col("names").alias("k"), F.col("vals").alias("v")),
                                     lambda e: e["k"].isNotNull() & (e["k"] != ""))).alias("m"))
+
+
+def split_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The seven raw report tables (all strings, plus ``quarter``) from parsed lines."""
     out = {}
     for t in REPORT_TABLES:
         cols = [F.nullif(F.try_element_at(F.col("m"), F.lit(c)), F.lit("")).alias(c) for c in RAW_COLUMNS[t]]
-        out[t] = mapped.where(F.col("table") == t).select(*cols, "quarter")
+        out[t] = parsed.where(F.col("table") == t).select(*cols, "quarter")
     return out
 
 
-def write_raw_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> None:
-    """Write each raw table as ``<out_dir>/<table>.parquet``."""
-    for name, df in tables.items():
-        df.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+def parse_tables(lines: DataFrame, check_complete: bool = True) -> dict[str, DataFrame]:
+    """The seven raw report tables from landed file lines."""
+    return split_tables(parse_lines(lines, check_complete))
 
 
 # Archives.

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -63,42 +64,80 @@ def latest_complete(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
+def content_id(spark: SparkSession, paths: list[str]) -> str:
+    """Identity of the files under ``paths``: any other path, size or change time gives another."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row['n']}-{(row['h'] or 0) & (1 << 64) - 1:016x}"
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table and return its path."""
-    path = f"{table_dir.rstrip('/')}/v={new_version()}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """Write ``df`` as a new version of the table and return its path.
+
+    Rows of one partition value are brought together first, and large ones are split again by
+    size, so the number of files follows the data and not the number of tasks. Folder names
+    keep neither column order nor empty text, so the schema is stored beside such a version
+    for ``read_version``.
+    """
+    version = f"v={new_version()}"
+    path = f"{table_dir.rstrip('/')}/{version}"
+    if not partition_by:
+        df.write.parquet(path)
+        return path
+    if any(isinstance(df.schema[c].dataType, T.StringType) for c in partition_by):
+        df.sparkSession.createDataFrame([], df.schema).write.parquet(f"{table_dir.rstrip('/')}/columns/{version}")
+    df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(path)
     return path
 
 
+def text_partitions(spark: SparkSession, path: str) -> T.StructType | None:
+    """The stored schema of a version partitioned by a text column, else None."""
+    table_dir, version = path.rstrip("/").rsplit("/", 1)
+    columns = f"{table_dir}/columns/{version}"
+    return spark.read.parquet(columns).schema if exists(spark, columns) else None
+
+
+def partition_columns(spark: SparkSession, path: str) -> set[str]:
+    return {name.partition("=")[0] for name in list_children(spark, path) if "=" in name}
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a stored version as they were written.
+
+    Spark stores an empty partition value as NULL; text partition columns hold no NULL here,
+    so it is read back as empty text.
+    """
+    schema = text_partitions(spark, path)
+    if schema is None:
+        return spark.read.parquet(path)
+    folders = partition_columns(spark, path)
+    return spark.read.schema(schema).parquet(path).select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in folders else F.col(c) for c in schema.names])
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = latest_complete(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    return read_version(spark, path) if path else None
 
 
-def compact(spark: SparkSession, src: str, table_dir: str, key: str, partition_col: str | None,
-            target_bytes: int = 256 << 20) -> str:
-    """Rewrite a stored table into fewer, larger files ordered by ``key``.
+def compact(spark: SparkSession, src: str, table_dir: str, key: str, target_bytes: int = 256 << 20) -> str:
+    """Rewrite a stored version into fewer, larger files ordered by ``key``, partitioned as before.
 
-    The number of output files follows the data size (about ``target_bytes`` each); a
-    range partitioning on (partition column, key) groups rows by quarter without
-    sending a whole quarter to one task.
+    Files hold about ``target_bytes`` each. A range partitioning on (partition column, key)
+    groups rows without sending a whole partition to one task. ``n`` ranges over ``p``
+    partition folders make at most ``n + p - 1`` files, so there are never more than before.
     """
-    size, _ = size_and_files(spark, src)
-    n = max(1, math.ceil(size / target_bytes))
-    df = spark.read.parquet(src)
-    order = [partition_col, key] if partition_col else [key]
-    out = df.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(*order)
-    return write_version(out, table_dir, [partition_col] if partition_col else None)
-
-
-def latest_per_child(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """For every child folder ``<prefix>*`` of ``root``, the path of its newest complete version."""
-    out = []
-    for child in sorted(n for n in list_children(spark, root) if n.startswith(prefix)):
-        path = latest_complete(spark, f"{root.rstrip('/')}/{child}")
-        if path:
-            out.append(path)
-    return out
+    size, files = size_and_files(spark, src)
+    folders = sorted(partition_columns(spark, src))
+    spare = files - sum("=" in name for name in list_children(spark, src)) + 1 if folders else files
+    n = max(1, min(math.ceil(size / target_bytes), spare))
+    order = [F.col(c) for c in [*folders, key]]
+    out = read_version(spark, src).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if not folders:
+        return write_version(out, table_dir)
+    version = f"v={new_version()}"
+    schema = spark.createDataFrame([], out.schema)
+    schema.write.parquet(f"{table_dir.rstrip('/')}/columns/{version}")
+    out.write.partitionBy(*folders).parquet(f"{table_dir.rstrip('/')}/{version}")
+    return f"{table_dir.rstrip('/')}/{version}"
