@@ -141,3 +141,13 @@ def compact(spark: SparkSession, src: str, table_dir: str, key: str, target_byte
     schema.write.parquet(f"{table_dir.rstrip('/')}/columns/{version}")
     out.write.partitionBy(*folders).parquet(f"{table_dir.rstrip('/')}/{version}")
     return f"{table_dir.rstrip('/')}/{version}"
+
+
+def latest_per_child(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """For every child folder ``<prefix>*`` of ``root``, the path of its newest complete version."""
+    out = []
+    for child in sorted(n for n in list_children(spark, root) if n.startswith(prefix)):
+        path = latest_complete(spark, f"{root.rstrip('/')}/{child}")
+        if path:
+            out.append(path)
+    return out
