@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilo.operators import curate
+from vigilo.session import share
 from vigilo.sources import store
-from vigilo.sources.extracts import LINES_SCHEMA, parse_tables
+from vigilo.sources.extracts import LINES_SCHEMA, parse_lines, split_tables
 
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
@@ -26,7 +27,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str
     def process(batch: DataFrame, batch_id: int) -> None:
         store.write_version(batch.dropDuplicates(["path", "line_no"]), f"{state}/lines/batch_id={batch_id}")
         lines = spark.read.schema(LINES_SCHEMA).parquet(*store.latest_per_child(spark, f"{state}/lines", "batch_id="))
-        current = curate.current_tables(parse_tables(lines, check_complete=False))
+        current = curate.current_tables(split_tables(share(parse_lines(lines, check_complete=False))))
         for name, df in current.items():
             store.write_version(df, f"{state}/current/{name}")
 
