@@ -29,7 +29,7 @@ def test_containment_matches_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("threshold", [None, 60.0, 86.0])
+@pytest.mark.parametrize("threshold", [None, 60.0, 80.5, 86.0])
 def test_fuzzy_top_matches_brute_force(spark, threshold):
     q, v = _frames(spark)
     k = 5
@@ -57,6 +57,38 @@ def test_fuzzy_top_on_random_vocabulary(spark):
             assert got[(a, i)] == b
 
 
+@pytest.mark.parametrize("threshold", [80.1, 86.0, 93.0])
+def test_near_spellings_are_all_found(spark, threshold):
+    """Every pair over the threshold is found, on made-up words and words a few letters away."""
+    rnd = random.Random(11)
+
+    def edited(word: str) -> str:
+        for _ in range(rnd.randint(0, 4)):
+            at = rnd.randrange(len(word) + 1)
+            word = word[:at] + rnd.choice(["", "a", "b", " "]) + word[at + rnd.randint(0, 1):]
+        return word.strip() or "a"
+
+    words = ["".join(rnd.choice("aabcde") for _ in range(rnd.randint(1, 24))) for _ in range(70)]
+    vocab = sorted({edited(w) for w in words for _ in range(4)})
+    q = spark.createDataFrame([(w,) for w in sorted(set(words))], "q string")
+    v = spark.createDataFrame([(w,) for w in vocab], "term string")
+    got = {(r.q, r.term) for r in mt.scored_candidates(q, v, threshold=threshold).collect()}
+    want = {(a, b) for a in set(words) for b in vocab if token_set_score(a, b) >= threshold}
+    assert len(want) > 100
+    assert got == want
+
+
+def test_few_entries_are_met_per_search(spark):
+    """Searches without a common token meet a small part of the vocabulary."""
+    rnd = random.Random(5)
+    words = sorted({"".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(10)) for _ in range(2000)})
+    rows = spark.createDataFrame([(w,) for w in words], "term string")
+    profiles = rows.select("term", *mt._profile(rows["term"], "t"))
+    searches = rows.limit(100).select(rows["term"].alias("q"))
+    near = mt._near_pairs(searches.select("q", *mt._profile(searches["q"], "q")), profiles, "q", "term", 86.0)
+    assert near.count() < 100 * 2000 / 100
+
+
 def test_reaction_search_scores(spark):
     vocab = spark.createDataFrame([(x,) for x in ["Rash", "Rash pruritic", "Urticaria", "Erythema", "Nausea",
                                                   "Dizziness", "Dizziness postural", "Headache"]], "pt string")

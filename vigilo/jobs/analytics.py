@@ -15,7 +15,7 @@ from vigilo.functions import text as tx
 from vigilo.operators import cohorts as co
 from vigilo.operators import filters as flt
 from vigilo.operators import measures as ms
-from vigilo.sources.tables import ReportData
+from vigilo.sources.tables import ReportData, report_data
 
 DEFAULT_DRUG = ("VELNOXA",)
 
@@ -27,7 +27,7 @@ def _drug_cohort(data: ReportData, names, role, quarters) -> DataFrame:
 def top_reactions_for_drug(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                            role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """Which reactions are reported most in cases where the drug is the primary suspect."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     cohort = _drug_cohort(data, names, role, quarters)
     return ms.top_counts(co.restrict(data.reac_slim, cohort), "pt", top_n)
 
@@ -35,13 +35,13 @@ def top_reactions_for_drug(spark: SparkSession, data_dir: str, names: Sequence[s
 def cohort_by_drug(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                    role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """Cases in which one drug record matches the names, quarters and role."""
-    return _drug_cohort(ReportData(spark, data_dir), names, role, quarters)
+    return _drug_cohort(report_data(spark, data_dir), names, role, quarters)
 
 
 def cohort_by_reaction(spark: SparkSession, data_dir: str, terms: Sequence[str] = ("Fatigue",),
                        quarters: Sequence[str] = (), role: str = "SS") -> DataFrame:
     """Cases reporting any of the terms in the quarters, with some drug in the role."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return co.cohort_by_reaction(data.reac_slim, data.drug_slim, list(terms), quarters, role)
 
 
@@ -49,20 +49,20 @@ def cohort_by_manufacturer(spark: SparkSession, data_dir: str,
                            names: Sequence[str] = ("orvane pharmaceuticals",),
                            quarters: Sequence[str] = (), role: str = "all") -> DataFrame:
     """Cases sent by the canonical manufacturers in the quarters, with some drug in the role."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return co.cohort_by_manufacturer(data.demo_slim, data.drug_slim, list(names), quarters, role)
 
 
 def cohort_by_quarter(spark: SparkSession, data_dir: str,
                       quarters: Sequence[str] = ("2024Q1", "2024Q2", " ")) -> DataFrame:
     """Current cases filed in the chosen quarters."""
-    return co.cohort_by_quarter(ReportData(spark, data_dir).demo_slim, quarters)
+    return co.cohort_by_quarter(report_data(spark, data_dir).case_quarters, quarters)
 
 
 def intersect_cohorts(spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_DRUG,
                       terms: Sequence[str] = ("Fatigue",)) -> DataFrame:
     """Cases in both a drug cohort and a reaction cohort (any role, all quarters)."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     a = co.cohort_by_drug(data.drug_slim, list(names), (), "all")
     b = co.cohort_by_reaction(data.reac_slim, data.drug_slim, list(terms), (), "all")
     return co.intersect_cohorts(a, b)
@@ -71,20 +71,20 @@ def intersect_cohorts(spark: SparkSession, data_dir: str, names: Sequence[str] =
 def outcome_kpis(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                  role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """Case, death, hospitalisation, life-threatening and serious counts and rates of a drug cohort."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ms.outcome_kpis(_drug_cohort(data, names, role, quarters), data.outc_slim)
 
 
 def global_kpis(spark: SparkSession, data_dir: str, quarters: Sequence[str] = (), role: str = "PS") -> DataFrame:
     """Overview headline numbers; the role affects only the unique drug count."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return global_kpis_frame(data, quarters, role)
 
 
 def global_kpis_frame(data: ReportData, quarters: Sequence[str], role: str) -> DataFrame:
-    cases = co.cohort_by_quarter(data.demo_slim, quarters)
+    cases = co.cohort_by_quarter(data.case_quarters, quarters)
     kpi = ms.outcome_kpis(cases, data.outc_slim, extra_rates=True).withColumn("k", F.lit(1))
-    drugs = (co.restrict(data.drug_slim.where(flt.role_predicate(role) & tx.not_blank("drugname")), cases)
+    drugs = (co.restrict(co.drug_mentions(data.drug_slim).where(flt.role_predicate(role) & tx.not_blank("drugname")), cases)
              .agg(F.countDistinct("drugname").alias("unique_drugs")).withColumn("k", F.lit(1)))
     reacs = (co.restrict(data.reac_slim.where(tx.not_blank("pt")), cases)
              .agg(F.countDistinct("pt").alias("unique_reactions")).withColumn("k", F.lit(1)))
@@ -95,11 +95,11 @@ def global_kpis_frame(data: ReportData, quarters: Sequence[str], role: str) -> D
 
 def global_trend(spark: SparkSession, data_dir: str, quarters: Sequence[str] = (), role: str = "PS") -> DataFrame:
     """Cases per valid quarter; with a role, only cases having some drug in it."""
-    return global_trend_frame(ReportData(spark, data_dir), quarters, role)
+    return global_trend_frame(report_data(spark, data_dir), quarters, role)
 
 
 def global_trend_frame(data: ReportData, quarters: Sequence[str], role: str) -> DataFrame:
-    rows = data.demo_slim.where((F.col("year_q") != "") & flt.quarter_predicate(quarters))
+    rows = data.case_quarters.where((F.col("year_q") != "") & flt.quarter_predicate(quarters))
     if not flt.is_all_roles(role):
         rows = rows.join(co.has_drug_in_role(data.drug_slim, role), "primaryid", "left_semi")
     return ms.count_cases(rows, ["year_q"]).orderBy("year_q")
@@ -108,21 +108,21 @@ def global_trend_frame(data: ReportData, quarters: Sequence[str], role: str) ->
 def cohort_trend(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                  role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """A drug cohort's cases per quarter, ascending."""
-    data = ReportData(spark, data_dir)
-    return ms.cohort_trend(_drug_cohort(data, names, role, quarters), data.demo_slim)
+    data = report_data(spark, data_dir)
+    return ms.cohort_trend(_drug_cohort(data, names, role, quarters), data.case_quarters)
 
 
 def sex_distribution(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                      role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """A drug cohort's cases by reported sex, the missing group kept."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ms.sex_distribution(_drug_cohort(data, names, role, quarters), data.demo_slim)
 
 
 def age_distribution(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                      role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """A drug cohort's cases by age band, unknown ages left out."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ms.age_distribution(_drug_cohort(data, names, role, quarters), data.demo_slim)
 
 
@@ -138,7 +138,7 @@ def _own_records(data: ReportData, names, role, quarters) -> DataFrame:
 def dose_distribution(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                       role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """Top dose 'amount unit' labels of the searched drug's own records by cases."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = _own_records(data, names, role, quarters).select("primaryid", ms.dose_label().alias("dose"))
     return ms.top_counts(rows, "dose", top_n)
 
@@ -146,14 +146,14 @@ def dose_distribution(spark: SparkSession, data_dir: str, names: Sequence[str] |
 def ingredient_distribution(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                             role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """Top active ingredients on the searched drug's own records by cases."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ms.top_counts(_own_records(data, names, role, quarters), "prod_ai", top_n, alias="ingredient")
 
 
 def category_share(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                    role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """Each outcome category's share of all outcome counts in a drug cohort."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = co.restrict(data.outc_slim, _drug_cohort(data, names, role, quarters))
     counts = ms.count_cases(rows, ["outc_cod"])
     return ms.category_share(counts, "outc_cod").select("outc_cod", "n_cases", "share_pct")
@@ -162,16 +162,16 @@ def category_share(spark: SparkSession, data_dir: str, names: Sequence[str] | No
 def co_reported_drugs(spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_DRUG,
                       role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """Other drugs, any role, reported in the drug cohort's cases; excluded before the limit."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     cohort = _drug_cohort(data, names, role, quarters)
-    rows = co.restrict(data.drug_slim.where(~F.col("drugname").isin(*names)), cohort)
+    rows = co.restrict(co.drug_mentions(data.drug_slim).where(~F.col("drugname").isin(*names)), cohort)
     return ms.top_counts(rows, "drugname", top_n)
 
 
 def country_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                    role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """A drug cohort's cases by country of occurrence, blank and placeholder labels dropped."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = co.restrict(data.demo_slim, _drug_cohort(data, names, role, quarters))
     rows = rows.where(~tx.is_placeholder("occr_country"))
     return ms.top_counts(rows, "occr_country", top_n)
@@ -180,7 +180,7 @@ def country_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | No
 def trend_by_top_manufacturers(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                                role: str = "PS", quarters: Sequence[str] = (), n_top: int = 3) -> DataFrame:
     """A drug cohort's quarterly trend split by its three largest reporting manufacturers."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = co.restrict(data.demo_slim, _drug_cohort(data, names, role, quarters)).where(
         tx.not_blank("canonical_mfr"))
     top = ms.top_counts(rows, "canonical_mfr", n_top).select("canonical_mfr")
@@ -191,7 +191,7 @@ def trend_by_top_manufacturers(spark: SparkSession, data_dir: str, names: Sequen
 def report_source_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                          role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """Who reported a drug cohort's cases: cases per report-source code."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = co.restrict(data.rpsr_slim, _drug_cohort(data, names, role, quarters))
     return ms.top_counts(rows, "rpsr_cod", top_n)
 
@@ -199,6 +199,6 @@ def report_source_counts(spark: SparkSession, data_dir: str, names: Sequence[str
 def indication_counts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                       role: str = "PS", quarters: Sequence[str] = (), top_n: int = 20) -> DataFrame:
     """What a drug cohort's cases were treated for: cases per cleaned indication term."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     rows = co.restrict(data.indi_slim, _drug_cohort(data, names, role, quarters))
     return ms.top_counts(rows, "indi_pt", top_n)

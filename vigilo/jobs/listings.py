@@ -11,7 +11,7 @@ from vigilo.functions import text as tx
 from vigilo.operators import cohorts as co
 from vigilo.operators import filters as flt
 from vigilo.operators import listings as ls
-from vigilo.sources.tables import ReportData
+from vigilo.sources.tables import ReportData, report_data
 
 DEFAULT_DRUG = ("VELNOXA",)
 
@@ -25,13 +25,13 @@ def _case_table(data: ReportData, names, role, quarters) -> DataFrame:
 def case_table(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """One row per case of a drug cohort with its first drug record, demographics and outcomes."""
-    return _case_table(ReportData(spark, data_dir), names, role, quarters)
+    return _case_table(report_data(spark, data_dir), names, role, quarters)
 
 
 def literature_cases(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                      role: str = "PS", quarters: Sequence[str] = ()) -> DataFrame:
     """Cases of a drug cohort that cite a literature reference."""
-    rows = _case_table(ReportData(spark, data_dir), names, role, quarters)
+    rows = _case_table(report_data(spark, data_dir), names, role, quarters)
     return rows.where(tx.not_blank("lit_ref")).select("primaryid", "event_dt", "drug_name", "lit_ref")
 
 
@@ -39,34 +39,34 @@ def paginate_cases(spark: SparkSession, data_dir: str, names: Sequence[str] | No
                    role: str = "PS", quarters: Sequence[str] = (), page: int = 2,
                    page_size: int = 100) -> DataFrame:
     """One page of a cohort's case listing, newest event first."""
-    rows = _case_table(ReportData(spark, data_dir), names, role, quarters)
+    rows = _case_table(report_data(spark, data_dir), names, role, quarters)
     return ls.paginate(rows, page, page_size).select("position", "primaryid", "event_dt")
 
 
 def recent_records(spark: SparkSession, data_dir: str, names: Sequence[str] | None = DEFAULT_DRUG,
                    role: str = "PS", quarters: Sequence[str] = (), limit: int = 100) -> DataFrame:
     """Up to ``limit`` drug records of a drug cohort in the role, newest quarter first."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     cohort = co.cohort_by_drug(data.drug_slim, None if names is None else list(names), quarters, role)
     return ls.recent_records(cohort, data.drug_slim, role, limit)
 
 
 def first_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative drug record, reaction and indication for every current case."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ls.first_per_case(data.demo_slim, data.drug_slim, data.reac_slim, data.indi_slim)
 
 
 def case_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current case's demographics beside each of its reactions."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     demo = data.demo_slim.select("primaryid", "sex", "age", "occr_country")
     return data.reac_slim.select("primaryid", "year_q", "pt").join(demo, "primaryid")
 
 
 def drug_reaction_pairs(spark: SparkSession, data_dir: str, primary_only: bool = True) -> DataFrame:
     """Every drug paired with every reaction within each current case."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return ls.drug_reaction_pairs(data.drug_slim, data.reac_slim, primary_only)
 
 
@@ -79,18 +79,18 @@ def _seq_join(data: ReportData, other: str, seq_col: str, cols: list[str]) -> Da
 
 def drug_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current drug record with what it was given for."""
-    return _seq_join(ReportData(spark, data_dir), "indi", "indi_drug_seq", ["indi_pt"])
+    return _seq_join(report_data(spark, data_dir), "indi", "indi_drug_seq", ["indi_pt"])
 
 
 def drug_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current drug record with its therapy periods (dates stay text)."""
-    return _seq_join(ReportData(spark, data_dir), "ther", "dsg_drug_seq",
+    return _seq_join(report_data(spark, data_dir), "ther", "dsg_drug_seq",
                      ["start_dt", "end_dt", "dur", "dur_cod"])
 
 
 def fatal_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases reporting death as an outcome."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     deaths = data.outc_slim.where(F.col("outc_cod") == "DE").select("primaryid")
     return data.demo_slim.join(deaths, "primaryid", "left_semi").select(
         "primaryid", "year_q", "sex", "age", "occr_country")
@@ -103,7 +103,7 @@ AGE_UNIT_YEARS = {"YR": 1.0, "DEC": 10.0, "MON": 1.0 / 12.0, "WK": 7.0 / 365.25,
 
 def event_dates_and_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial event dates as first/last covered day, and ages converted to years."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     demo = data.current_demo
     t = tx.strip("event_dt")
     day = F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))

@@ -245,3 +245,9 @@ def postings_drug_bucketed(spark: SparkSession, data_dir: str, buckets: int = 64
     from vigilo.operators import marts as mt
     return mt.bucketed_postings(ReportData(spark, data_dir).drug_slim.where(tx.not_blank("drugname")),
                                 "drugname", buckets)
+
+
+def posting_slices(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Every posting index in id-hash slices, for keys that hold a large share of all cases."""
+    data = ReportData(spark, data_dir)
+    return marts.posting_slices(data.demo_slim, data.drug_slim, data.reac_slim, buckets)

@@ -17,17 +17,19 @@ from vigilo.operators import matching as mt
 from vigilo.operators import measures as ms
 from vigilo.operators import filters as flt
 from vigilo.session import share
-from vigilo.sources.tables import ReportData
+from vigilo.sources.tables import ReportData, report_data
 
 
 class SearchContext:
     """Requests, payloads and vocabularies of one data folder, derived lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
-                 payloads: DataFrame | None = None, data: ReportData | None = None):
-        self.data = data if data is not None else ReportData(spark, data_dir)
+                 payloads: DataFrame | None = None, data: ReportData | None = None,
+                 drug_dict: DataFrame | None = None):
+        self.data = data if data is not None else report_data(spark, data_dir)
         self._requests = requests
         self._payloads = payloads
+        self._drug_dict = drug_dict
 
     @property
     def requests(self) -> DataFrame:
@@ -39,7 +41,7 @@ class SearchContext:
 
     def drug_dict(self) -> DataFrame:
         """The drug-name dictionary, materialised once: every matcher branch reads it."""
-        if getattr(self, "_drug_dict", None) is None:
+        if self._drug_dict is None:
             self._drug_dict = share(marts.drug_dictionary(self.data.drug_slim))
         return self._drug_dict
 
@@ -87,43 +89,43 @@ class SearchContext:
 # Enrichment.
 
 def drug_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.drug_concepts(ReportData(spark, data_dir).table("api_payloads"))
+    return en.drug_concepts(report_data(spark, data_dir).table("api_payloads"))
 
 
 def drug_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.drug_classes(ReportData(spark, data_dir).table("api_payloads"))
+    return en.drug_classes(report_data(spark, data_dir).table("api_payloads"))
 
 
 def drug_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.drug_approvals(ReportData(spark, data_dir).table("api_payloads"))
+    return en.drug_approvals(report_data(spark, data_dir).table("api_payloads"))
 
 
 def boxed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.boxed_warnings(ReportData(spark, data_dir).table("api_payloads"))
+    return en.boxed_warnings(report_data(spark, data_dir).table("api_payloads"))
 
 
 def drug_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.drug_recalls(ReportData(spark, data_dir).table("api_payloads"))
+    return en.drug_recalls(report_data(spark, data_dir).table("api_payloads"))
 
 
 def clinical_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.clinical_trials(ReportData(spark, data_dir).table("api_payloads"))
+    return en.clinical_trials(report_data(spark, data_dir).table("api_payloads"))
 
 
 def literature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.literature(ReportData(spark, data_dir).table("api_payloads"))
+    return en.literature(report_data(spark, data_dir).table("api_payloads"))
 
 
 def drug_profile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drug search: concept, class, approval and boxed-warning facts in one row."""
-    data = ReportData(spark, data_dir)
+    data = report_data(spark, data_dir)
     return en.profile_enrichment(data.table("search_requests"), data.table("api_payloads"))
 
 
 def concept_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed concept name turned into a short display name."""
     from vigilo.functions.display import display_name
-    names = en.concept_names(ReportData(spark, data_dir).table("api_payloads"))
+    names = en.concept_names(report_data(spark, data_dir).table("api_payloads"))
     return names.withColumn("display", display_name(F.col("name"), F.col("query")))
 
 
@@ -191,7 +193,7 @@ def fuzzy_match(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def parse_case_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     from vigilo.functions.idlists import parse_id_list
-    reqs = ReportData(spark, data_dir).table("search_requests")
+    reqs = report_data(spark, data_dir).table("search_requests")
     return reqs.select("request_id", parse_id_list(F.col("case_ids")).alias("ids"))
 
 
@@ -229,7 +231,8 @@ def manufacturer_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = co.batch_cohort_by_manufacturer(ctx.data.demo_slim, ctx.data.drug_slim, keys, ctx.requests)
     kpi = ms.outcome_kpis(cohort, ctx.data.outc_slim, by=["request_id"]).select(
         "request_id", "cases", "deaths", "serious")
-    drugs = (ctx.data.drug_slim.where(tx.not_blank("drugname")).select("primaryid", "drugname").join(cohort, "primaryid")
+    drugs = (ctx.data.drug_slim.where(tx.not_blank("drugname")).select("primaryid", "drugname").distinct()
+             .join(cohort, "primaryid")
              .groupBy("request_id").agg(F.countDistinct("drugname").alias("unique_drugs")))
     countries = (ctx.data.demo_slim.where(tx.not_blank("occr_country")).select("primaryid", "occr_country")
                  .join(cohort, "primaryid").groupBy("request_id")
@@ -262,7 +265,7 @@ def reaction_top_drugs(spark: SparkSession, data_dir: str, cap: int = 10) -> Dat
     ctx = SearchContext(spark, data_dir)
     cohort = ctx.reaction_cohorts()
     req = co.requests_frame(ctx.requests).join(ctx.requests.select("request_id", "top_n"), "request_id")
-    rows = (ctx.data.drug_slim.select("primaryid", "role_cod", "drugname").join(cohort, "primaryid")
+    rows = (ctx.data.drug_slim.select("primaryid", "role_cod", "drugname").distinct().join(cohort, "primaryid")
             .join(req, "request_id").where(flt.request_role_ok()))
     counted = ms.count_cases(rows.where(tx.not_blank("drugname")), ["drugname"], ["request_id"]).join(
         ctx.requests.select("request_id", F.least(F.col("top_n"), F.lit(cap)).alias("lim")), "request_id")
@@ -284,5 +287,5 @@ def reaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reaction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reaction search: its cases per valid quarter."""
     ctx = SearchContext(spark, data_dir)
-    return ms.cohort_trend(ctx.reaction_cohorts(), ctx.data.demo_slim, by=["request_id"])
+    return ms.cohort_trend(ctx.reaction_cohorts(), ctx.data.case_quarters, by=["request_id"])
 

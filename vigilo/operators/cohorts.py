@@ -19,6 +19,14 @@ def _none(df: DataFrame, cols: Sequence[str] = ("primaryid",)) -> DataFrame:
     return df.where(F.lit(False)).select(*cols)
 
 
+def drug_mentions(drug_slim: DataFrame) -> DataFrame:
+    """Distinct (primaryid, year_q, role_cod, drugname): the narrow form that cohorts join.
+
+    Removing repeats here, before any join, lets Spark read and group only these columns.
+    """
+    return drug_slim.select("primaryid", "year_q", "role_cod", "drugname").distinct()
+
+
 def cohort_by_drug(drug_slim: DataFrame, names: Sequence[str] | None, quarters: Sequence[str] | None = (),
                    role: str | None = "all") -> DataFrame:
     """Cases where one and the same drug record matches the names, quarters and role.
@@ -35,7 +43,7 @@ def cohort_by_drug(drug_slim: DataFrame, names: Sequence[str] | None, quarters:
 
 def has_drug_in_role(drug_slim: DataFrame, role: str | None) -> DataFrame:
     """Cases with some drug record in the role (any drug, any quarter)."""
-    return drug_slim.where(flt.role_predicate(role)).select("primaryid")
+    return drug_slim.where(flt.role_predicate(role)).select("primaryid").distinct()
 
 
 def cohort_by_reaction(reac_slim: DataFrame, drug_slim: DataFrame, terms: Sequence[str],
@@ -99,7 +107,7 @@ def batch_cohort_by_drug(drug_slim: DataFrame, names: DataFrame, requests: DataF
     """
     req = requests_frame(requests)
     wanted = names.select("request_id", "drugname").distinct().join(req, "request_id")
-    rows = drug_slim.select("primaryid", "year_q", "role_cod", "drugname").join(wanted, "drugname")
+    rows = drug_mentions(drug_slim).join(wanted, "drugname")
     return (rows.where(flt.request_quarter_ok() & flt.request_role_ok())
             .select("request_id", "primaryid").distinct())
 
@@ -142,6 +150,6 @@ def batch_cohort_by_ids(drug_slim: DataFrame, ids: DataFrame, requests: DataFram
     req = requests_frame(requests)
     listed = (ids.select("request_id", F.explode("ids").alias("primaryid")).distinct()
               .join(req, "request_id"))
-    rows = drug_slim.select("primaryid", "year_q", "role_cod").join(listed, "primaryid")
+    rows = drug_slim.select("primaryid", "year_q", "role_cod").distinct().join(listed, "primaryid")
     return (rows.where(flt.request_quarter_ok() & flt.request_role_ok())
             .select("request_id", "primaryid").distinct())

@@ -6,6 +6,8 @@ and vocabulary.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +84,13 @@ def postings_drug(drug_slim: DataFrame) -> DataFrame:
     return postings(drug_slim.where(tx.not_blank("drugname")), "drugname")
 
 
-def postings_drug_role(drug_slim: DataFrame) -> DataFrame:
-    keyed = drug_slim.where(tx.not_blank("drugname") & tx.not_blank("role_cod")).select(
+def _by_drug_and_role(drug_slim: DataFrame) -> DataFrame:
+    return drug_slim.where(tx.not_blank("drugname") & tx.not_blank("role_cod")).select(
         F.concat_ws("|", "drugname", "role_cod").alias("drug_role_key"), "primaryid")
-    return postings(keyed, "drug_role_key")
+
+
+def postings_drug_role(drug_slim: DataFrame) -> DataFrame:
+    return postings(_by_drug_and_role(drug_slim), "drug_role_key")
 
 
 def postings_reaction(reac_slim: DataFrame) -> DataFrame:
@@ -96,6 +101,26 @@ def postings_manufacturer(demo_slim: DataFrame) -> DataFrame:
     return postings(demo_slim.where(tx.not_blank("canonical_mfr")), "canonical_mfr")
 
 
+def posting_slices(demo_slim: DataFrame, drug_slim: DataFrame, reac_slim: DataFrame,
+                   buckets: int = 64) -> DataFrame:
+    """All five indexes in slices: (index, key, bucket, primaryids, n_cases).
+
+    The same id falls into the same bucket everywhere, so cohorts are intersected bucket by
+    bucket and no task ever holds all ids of a key.
+    """
+    indexes = {
+        "quarter": (demo_slim.where(F.col("year_q") != ""), "year_q"),
+        "drug": (drug_slim.where(tx.not_blank("drugname")), "drugname"),
+        "drug_role": (_by_drug_and_role(drug_slim), "drug_role_key"),
+        "reaction": (reac_slim.where(tx.not_blank("pt")), "pt"),
+        "manufacturer": (demo_slim.where(tx.not_blank("canonical_mfr")), "canonical_mfr"),
+    }
+    parts = [bucketed_postings(rows, key, buckets).select(
+        F.lit(name).alias("index"), F.col(key).alias("key"), "bucket", "primaryids", "n_cases")
+        for name, (rows, key) in indexes.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def manufacturer_dictionary(demo_slim: DataFrame) -> DataFrame:
     """Every non-blank raw sender spelling with its canonical key and cases sent."""
     return count_cases(demo_slim.where(tx.not_blank("mfr_sndr")), ["mfr_sndr", "canonical_mfr"])

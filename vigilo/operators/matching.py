@@ -5,10 +5,11 @@ equi-joins, never a cross join:
 
 - containment (vocabulary entry contains q) joins on the rarest character 3-gram of q,
   which any containing entry must share, then checks ``contains`` exactly;
-- token-set similarity joins on shared tokens, plus, for pairs with no common token,
-  on the entry lengths that can still reach the needed score (a pair of token-disjoint
-  strings scores at most ``200 * min(len) / (len_a + len_b)``). Both rules are exact, and
-  exact bounds computed in the JVM keep hopeless pairs away from the Python scorer.
+- token-set similarity joins on shared tokens. Pairs with no common token that score over
+  ``GRAM_THRESHOLD`` also share one of their rarest character pairs, so they join on those;
+  below it, and for the best k without a threshold, they join on the entry lengths that can
+  still reach the needed score. All rules are exact, and exact bounds computed in the JVM
+  keep hopeless pairs away from the Python scorer.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from vigilo.functions import similarity as sim
 from vigilo.functions import text as tx
 
 GRAM = 3
+# Token-disjoint texts that score more than this always share a run of two characters.
+GRAM_THRESHOLD = 80.0
 
 
 def _grams(c: Column, n: int) -> Column:
@@ -107,6 +110,10 @@ def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term:
     vt = vp.select(term, F.explode("tt").alias("tok"))
     shared_keys = qt.join(vt, "tok").select(q, term).distinct()
     shared = shared_keys.join(qp, q).join(vp, term).select(*_bound_columns(q, term))
+    if threshold is not None and threshold > GRAM_THRESHOLD:
+        near = _near_pairs(qp, vp, q, term, threshold)
+        cand = shared.unionByName(near).where(F.col("upper") >= F.lit(float(threshold)))
+        return _score(cand, q, term).where(F.col("score") >= F.lit(float(threshold)))
     if threshold is not None:
         floors = qp.select(q, F.lit(float(threshold)).alias("floor"))
     else:
@@ -117,14 +124,15 @@ def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term:
     # Token-disjoint candidates: each search meets the entries whose text length allows
     # its floor, with both profiles already on the rows, so bounds need no further join.
     # The longest entry text bounds the span of a search whose floor is 0 (one scalar).
-    longest = vp.agg(F.max("tl")).first()[0] or 0
+    longest = vp.agg(F.coalesce(F.max("tl"), F.lit(0)).alias("longest")).withColumn("_k", F.lit(1))
     s = F.least(F.greatest(F.col("floor"), F.lit(0.0)), F.lit(100.0))
     la = F.col("ql")
     lo = F.when(s <= 0, F.lit(1)).otherwise(F.ceil(la * s / (F.lit(200.0) - s)))
-    hi = F.when(s <= 0, F.lit(longest)).otherwise(F.floor(la * (F.lit(200.0) - s) / s))
-    spans = (qp.join(floors, q).where(la > 0)
-             .withColumn("tl", F.explode(F.sequence(F.greatest(lo, F.lit(1)).cast("int"),
-                                                    F.least(hi, F.lit(longest)).cast("int")))))
+    hi = F.when(s <= 0, F.col("longest")).otherwise(F.floor(la * (F.lit(200.0) - s) / s))
+    first, last = F.greatest(lo, F.lit(1)).cast("int"), F.least(hi, F.col("longest")).cast("int")
+    spans = (qp.join(floors, q).where(la > 0).withColumn("_k", F.lit(1)).join(F.broadcast(longest), "_k")
+             .withColumn("tl", F.explode(F.when(first <= last, F.sequence(first, last))))
+             .drop("_k", "longest"))
     # The histogram bound is plain arithmetic, so it runs first; only its survivors are
     # checked for shared tokens (those pairs are already among the token-sharing ones).
     band = (spans.join(vp, "tl").where(_histogram_bound() >= F.col("floor"))
@@ -137,6 +145,42 @@ def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term:
     return out
 
 
+def _rare_pairs(profiles: DataFrame, key: str, prefix: str, common: DataFrame, threshold: float) -> DataFrame:
+    """(key, gram, len): the rarest character pairs of each text, enough to meet every near text.
+
+    Turning a text of length a into one of length b that scores ``threshold`` or more takes
+    x deletions and y insertions with x + y <= d * (a + b), d = 1 - threshold / 100. A deletion
+    breaks two of the a - 1 character pairs and an insertion one, and 2x + y is largest for the
+    shortest b, a * (1 - d) / (1 + d). So at least ``kept`` pairs survive, counted with repeats,
+    and two texts share one of their ``a - kept`` rarest, in one order for all texts.
+    """
+    d = 1.0 - threshold / 100.0
+    broken = 0.5 + 1.5 * d - (0.5 - 1.5 * d) * (1.0 - d) / (1.0 + d)
+    size = F.col(f"{prefix}l")
+    kept = F.greatest(F.lit(1), F.ceil(size * (1.0 - broken) - 1.0 - 1e-9)).cast("int")
+    grams = (profiles.where(size > 1).select(key, size.alias("len"), kept.alias("kept"),
+                                            F.explode(_grams(F.array_join(f"{prefix}t", " "), 2)).alias("gram"))
+             .groupBy(key, "len", "kept", "gram").agg(F.count(F.lit(1)).alias("times")))
+    numbered = grams.join(common, "gram", "left").select(
+        key, "len", "kept", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("nth"),
+        "gram", F.coalesce("df", F.lit(0)).alias("df"))
+    rarest = Window.partitionBy(key).orderBy("df", "gram", "nth")
+    return (numbered.withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("len") - F.col("kept")).select(key, "len", "gram", "nth"))
+
+
+def _near_pairs(qp: DataFrame, vp: DataFrame, q: str, term: str, threshold: float) -> DataFrame:
+    """Bounds of the token-disjoint pairs that can score ``threshold``, met on rare character pairs."""
+    common = (vp.select(F.explode(F.array_distinct(_grams(F.array_join("tt", " "), 2))).alias("gram"))
+              .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
+    mine = _rare_pairs(qp, q, "q", common, threshold).withColumnRenamed("len", "ql")
+    theirs = _rare_pairs(vp, term, "t", common, threshold).withColumnRenamed("len", "tl")
+    alike = F.lit(200.0) * F.least("ql", "tl") / (F.col("ql") + F.col("tl")) >= F.lit(float(threshold))
+    met = mine.join(theirs, ["gram", "nth"]).where(alike).select(q, term).distinct()
+    return (met.join(qp, q).join(vp, term).where(_histogram_bound() >= F.lit(float(threshold)))
+            .where(F.size(F.array_intersect("qt", "tt")) == 0).select(*_bound_columns(q, term)))
+
+
 def _histogram_bound() -> Column:
     slots = len(HISTOGRAM_CHARS) + 1
     overlap = sum((F.least(F.col(f"qh{i}"), F.col(f"th{i}")) for i in range(1, slots)),

@@ -89,6 +89,17 @@ class MartData:
     def __init__(self, spark: SparkSession, target: str, fallback: ReportData | None = None):
         self.spark, self.target, self.fallback = spark, target, fallback
 
+    @property
+    def case_quarters(self) -> DataFrame:
+        """(primaryid, year_q) of every current case."""
+        return self.demo_slim.select("primaryid", "year_q").distinct()
+
+    def table(self, name: str) -> DataFrame:
+        """Tables that are no marts, such as search requests, from the data folder behind the marts."""
+        if self.fallback is None:
+            raise FileNotFoundError(f"{name} is no mart and no data folder was given")
+        return self.fallback.table(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in MART_NAMES:
             raise AttributeError(name)

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilo.functions import text as tx
 from vigilo.operators import curate, slim
 from vigilo.sources.raw import REPORT_TABLES, read_report_table, read_table
 
@@ -37,6 +38,11 @@ class ReportData:
         """(caseid, primaryid, quarter, version) of every current case version."""
         return curate.winning_versions(self.raw("demo"))
 
+    @cached_property
+    def case_quarters(self) -> DataFrame:
+        """(primaryid, year_q) of every current case, read from the four columns that pick winners."""
+        return self.winners.select("primaryid", tx.quarter_label("quarter").alias("year_q")).distinct()
+
     @cached_property
     def current_demo(self) -> DataFrame:
         return curate.latest_case_versions(self.raw("demo"), self.winners)
@@ -79,3 +85,11 @@ class ReportData:
     @cached_property
     def indi_slim(self) -> DataFrame:
         return slim.indi_slim(self.pruned("indi"))
+
+
+def report_data(spark: SparkSession, source):
+    """The tables of the data folder ``source``, or ``source`` itself where it holds tables already.
+
+    So every job also answers from stored marts: pass ``plans.mart_build.MartData``.
+    """
+    return ReportData(spark, source) if isinstance(source, str) else source
