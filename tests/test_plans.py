@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vigilo.jobs import analytics, marts, search
+from vigilo.jobs import analytics, listings, marts, search
 from vigilo.operators import cohorts
 from vigilo.plans import mart_build
 from vigilo.sources.tables import ReportData
@@ -47,7 +47,7 @@ def test_jobs_answer_from_stored_marts(spark, odd, scratch):
     mart_build.build(spark, raw, scratch, names=("demo_slim", "drug_slim", "reac_slim", "outc_slim"))
     stored = mart_build.MartData(spark, scratch, fallback=raw)
     for job in (analytics.top_reactions_for_drug, analytics.outcome_kpis, analytics.global_kpis,
-                analytics.global_trend, search.drug_search_batch):
+                analytics.global_trend, listings.drug_therapy, search.drug_search_batch):
         assert sorted(map(str, job(spark, stored).collect())) == sorted(map(str, job(spark, odd).collect()))
 
 

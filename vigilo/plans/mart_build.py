@@ -94,15 +94,12 @@ class MartData:
         """(primaryid, year_q) of every current case."""
         return self.demo_slim.select("primaryid", "year_q").distinct()
 
-    def table(self, name: str) -> DataFrame:
-        """Tables that are no marts, such as search requests, from the data folder behind the marts."""
-        if self.fallback is None:
-            raise FileNotFoundError(f"{name} is no mart and no data folder was given")
-        return self.fallback.table(name)
-
-    def __getattr__(self, name: str) -> DataFrame:
+    def __getattr__(self, name: str):
         if name not in MART_NAMES:
-            raise AttributeError(name)
+            # Current tables, search requests and the like come from the data folder.
+            if name.startswith("_") or self.fallback is None:
+                raise AttributeError(f"{name} is no mart and no data folder was given")
+            return getattr(self.fallback, name)
         df = store.read_latest(self.spark, f"{self.target}/{name}")
         if df is None:
             if self.fallback is None:
