@@ -135,3 +135,10 @@ def test_recurring_lines_go_and_the_first_stays(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, place int")
     found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("more of my own", 1), 3: (None, 0), 4: ("", 0), 5: ("", 2), 6: (rows[5][1], 0)}
+
+
+def test_lines_recur_whatever_whitespace_separates_their_tokens(spark):
+    line = "all rights reserved by the owners of this site since 1999"
+    rows = [(1, line), (2, line.replace(" ", "\t")), (3, line.replace(" by ", "  by ") + "\r"), (4, "\t" + line)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_dropped"] for r in found} == {1: 0, 2: 1, 3: 1, 4: 1}

@@ -1,7 +1,7 @@
 """Drop lines that recur across documents, variable fields aside, with SQL functions only.
 
 Lines are sorted into a tree of fixed depth, as log parsers do: first by their number of
-tokens, which single blanks separate, then by their leading tokens, with numbers generalised. At a leaf, lines are alike
+tokens, then by their leading tokens, with numbers generalised. At a leaf, lines are alike
 if they agree on everything but one variable field, a stretch of the remaining tokens. A
 line therefore has one template for each stretch that may vary.
 """
@@ -31,7 +31,7 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     lines = rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    tokens = F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "#"), " ")
+    tokens = _tokens(F.col("line"))
     parsed = (lines.select("doc_id", "text_key", "place", tokens.alias("tokens"))
               .where(F.size("tokens") >= least_tokens)
               .select("doc_id", "text_key", "place", (F.size("tokens") >= long_tokens).alias("long"),
@@ -55,6 +55,12 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
                       F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_dropped"))
 
 
+def _tokens(line: Column) -> Column:
+    """What runs of whitespace separate, with numbers generalised."""
+    blanks = F.translate(F.regexp_replace(line, "[0-9]+", "#"), "\t\v\f\r", "    ")
+    return F.array_remove(F.split(blanks, " "), "")
+
+
 def _templates(tokens: Column, long_tokens: int) -> Column:
     """Hashes of a line's templates: token count, leading tokens, and the rest but for a field."""
     n = F.size(tokens)
