@@ -142,3 +142,31 @@ def test_lines_recur_whatever_whitespace_separates_their_tokens(spark):
     rows = [(1, line), (2, line.replace(" ", "\t")), (3, line.replace(" by ", "  by ") + "\r"), (4, "\t" + line)]
     found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["n_dropped"] for r in found} == {1: 0, 2: 1, 3: 1, 4: 1}
+
+
+def test_sentences_recur_inside_different_lines(spark):
+    shared = "The quick survey of the northern lakes was finished in late autumn."
+    rows = [(1, f"Nobody knew. {shared} It rained."), (2, f"{shared} Then we all went home\nnext  line. "),
+            (3, f"before\nA first word! {shared}"), (4, shared)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in found} == {
+        1: (rows[0][1], 1, 0), 2: ("Then we all went home\nnext  line. ", 2, 0), 3: ("before\nA first word!", 2, 0),
+        4: ("", 1, 1)}
+
+
+def test_a_sentence_stays_once_though_its_line_is_like_another(spark):
+    line = "We met at the old harbour early in the morning and talked. {} Later on we all took the last train back home together."
+    rows = [(1, line.format("Rain fell.")), (2, line.format("Snow fell.")), (3, "Snow fell."), (4, line.format("Rain fell."))]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                least_tokens=2, short_documents=2).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "Snow fell.", 3: "", 4: ""}
+
+
+def test_short_lines_vary_in_one_token_if_many_documents_have_them(spark):
+    # Made-up log lines.
+    names = ["alice", "bob", "carol", "dan", "erin", "frank", "grace", "heidi", "ivan", "judy"]
+    rows = [(i, f"User {name} logged in from Berlin") for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    dropped = {r["doc_id"]: r["n_dropped"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert dropped == {i: int(i > 0) for i in range(10)}
+    assert all(r["n_dropped"] == 0 for r in line_templates.drop_recurring_lines(docs.where("doc_id < 9")).collect())

@@ -1,9 +1,10 @@
-"""Drop lines that recur across documents, variable fields aside, with SQL functions only.
+"""Drop passages that recur across documents, variable fields aside, with SQL functions only.
 
-Lines are sorted into a tree of fixed depth, as log parsers do: first by their number of
-tokens, then by their leading tokens, with numbers generalised. At a leaf, lines are alike
-if they agree on everything but one variable field, a stretch of the remaining tokens. A
-line therefore has one template for each stretch that may vary.
+Passages are whole lines and the sentences in them, so a sentence is found again whatever
+stands around it. They are sorted into a tree of fixed depth, as log parsers do: first by
+their number of tokens, then by their leading tokens, with numbers generalised. At a leaf,
+passages are alike if they agree on everything but one variable field, a stretch of the
+remaining tokens. A passage therefore has one template for each stretch that may vary.
 """
 
 from __future__ import annotations
@@ -20,39 +21,87 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
                          short_documents: int = 10) -> DataFrame:
     """Return ``(doc_id, text, n_lines, n_dropped)`` for every row of ``docs``.
 
-    A template recurs if lines of two documents have it. Lines of fewer than ``long_tokens``
-    tokens agree by chance, so they have no variable field and must occur in
-    ``short_documents`` documents; those of fewer than ``least_tokens`` never recur. The first
-    line of a template stays, by id and then place; all others go, so no content is lost.
-    A line repeated within one document alone stays.
+    A template recurs if passages of two documents have it. Passages of fewer than
+    ``long_tokens`` tokens agree by chance, so any one token may vary but no more, and the
+    template must occur in ``short_documents`` documents. At least ``least_tokens`` tokens
+    have to agree. The first passage of a template stays, by id and then place; all others
+    go. Where a line goes, a sentence in it stays if it is the first of its own template.
+    A passage repeated within one document alone stays.
 
-    Null texts stay null with 0 lines, other texts keep their remaining lines in order. Rows
-    that repeat id and text count as one document and are treated alike.
+    Null texts stay null with 0 lines, other texts keep what remains in order. ``n_dropped``
+    counts the lines of which nothing remains. Rows that repeat id and text count as one
+    document and are treated alike.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    tokens = _tokens(F.col("line"))
-    parsed = (lines.select("doc_id", "text_key", "place", tokens.alias("tokens"))
+    lines = (rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select("doc_id", "text_key", "line_no", "line", _sentences(F.col("line")).alias("sentences")))
+    # Passage 0 is the line; its sentences follow if there are several.
+    several = F.size("sentences") > 1
+    passages = lines.select(
+        "doc_id", "text_key", "line_no", F.size("sentences").alias("n_sentences"),
+        F.posexplode(F.when(several, F.concat(F.array("line"), "sentences")).otherwise(F.array("line")))
+        .alias("passage", "words"))
+    parsed = (passages.select("doc_id", "text_key", _place(F.col("line_no"), F.col("passage")).alias("place"), "n_sentences",
+                              _tokens(F.col("words")).alias("tokens"))
               .where(F.size("tokens") >= least_tokens)
-              .select("doc_id", "text_key", "place", (F.size("tokens") >= long_tokens).alias("long"),
-                      F.explode(_templates(F.col("tokens"), long_tokens)).alias("template")))
+              .select("doc_id", "text_key", "place", "n_sentences", (F.size("tokens") >= long_tokens).alias("long"),
+                      F.explode(_templates(F.col("tokens"), least_tokens, long_tokens)).alias("template")))
 
     at = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "place")
     recurring = (parsed.groupBy("template", "long", "doc_id", "text_key").agg(F.min("place").alias("place"))
                  .groupBy("template", "long").agg(F.count("*").alias("documents"), F.min(at).alias("first"))
                  .where(F.col("documents") >= F.when(F.col("long"), 2).otherwise(short_documents))
                  .select("template", "first"))
-    dropped = (parsed.join(recurring, "template").where(at != F.col("first"))
+    is_line = _passage_of(F.col("place")) == 0
+    of_line = F.sequence(F.col("place") + 1, F.col("place") + F.col("n_sentences"))
+    again = at != F.col("first")
+    dropped = (parsed.join(recurring, "template").where(again | ~is_line)
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-               .agg(F.collect_set("place").alias("places")))
+               .agg(F.flatten(F.collect_set(F.when(again & is_line, of_line))).alias("in_lines"),
+                    F.collect_set(F.when(again & ~is_line, F.col("place"))).alias("alone"),
+                    F.collect_set(F.when(~again, F.col("place"))).alias("firsts"))
+               .select("id", "key", F.array_union("alone", F.array_except("in_lines", "firsts")).alias("places"))
+               .where(F.size("places") > 0))
 
     found = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-    cut = found.select("doc_id", "text", F.split("text", "\n").alias("lines"), "places")
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places"))
-    rest = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    return cut.select("doc_id", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest).alias("text"),
-                      F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-                      F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_dropped"))
+    lines = F.split("text", "\n")
+    cut = found.select("doc_id", "text", "places", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                       F.when(F.col("places").isNotNull(), F.transform(lines, _sentences)).alias("sentences"))
+    every = F.flatten(F.transform("sentences", lambda line, i: F.transform(line, lambda _, j: _place(i, j + 1))))
+    left = cut.withColumn("left", F.array_except(every, "places"))
+    return left.select("doc_id", F.when(F.col("places").isNull(), F.col("text")).otherwise(_rest()).alias("text"), "n_lines",
+                       F.when(F.col("places").isNull(), 0).otherwise(
+                           F.col("n_lines") - F.size(F.array_distinct(F.transform("left", _line_of)))).alias("n_dropped"))
+
+
+def _place(line: Column, passage: Column) -> Column:
+    """Line and passage as one number, in reading order."""
+    return F.shiftleft(line.cast("long"), 32) + passage
+
+
+def _line_of(place: Column) -> Column:
+    return F.shiftright(place, 32).cast("int")
+
+
+def _passage_of(place: Column) -> Column:
+    return place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
+def _rest() -> Column:
+    """The sentences at the places ``left``, those of one line in one line."""
+    def with_gap(place: Column, i: Column) -> Column:
+        same = _line_of(F.get("left", i - 1)) == _line_of(place)
+        gap = F.when(i == 0, "").when(same, " ").otherwise("\n")
+        return F.concat(gap, F.get(F.get("sentences", _line_of(place)), _passage_of(place) - 1))
+
+    return F.array_join(F.transform("left", with_gap), "")
+
+
+def _sentences(line: Column) -> Column:
+    """The sentences of a line; joined by single blanks they are the line again."""
+    for mark in ".!?":
+        line = F.replace(line, F.lit(f"{mark} "), F.lit(f"{mark}\n"))
+    return F.split(line, "\n")
 
 
 def _tokens(line: Column) -> Column:
@@ -61,14 +110,20 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(blanks, " "), "")
 
 
-def _templates(tokens: Column, long_tokens: int) -> Column:
-    """Hashes of a line's templates: token count, leading tokens, and the rest but for a field."""
+def _templates(tokens: Column, least_tokens: int, long_tokens: int) -> Column:
+    """Hashes of a passage's templates: token count, and all tokens but for a field.
+
+    The field is a stretch behind the leading tokens, or any single token of a short passage.
+    """
     n = F.size(tokens)
     rest = n - LEADING
 
-    def without(field: int) -> Column:
-        begin = LEADING + F.floor(rest * field / FIELDS).cast("int")
-        end = LEADING + F.floor(rest * (field + 1) / FIELDS).cast("int")
+    def without(field: int | Column, begin: Column, end: Column) -> Column:
         return F.xxhash64(n, F.slice(tokens, 1, begin), F.lit(field), F.slice(tokens, end + 1, n))
 
-    return F.when(n >= long_tokens, F.array(*[without(i) for i in range(FIELDS)])).otherwise(F.array(F.xxhash64(n, tokens)))
+    def border(field: int) -> Column:
+        return LEADING + F.floor(rest * field / FIELDS).cast("int")
+
+    return (F.when(n >= long_tokens, F.array(*[without(i, border(i), border(i + 1)) for i in range(FIELDS)]))
+            .when(n > least_tokens, F.transform(F.sequence(F.lit(0), n - 1), lambda i: without(i, i, i + 1)))
+            .otherwise(F.array(F.xxhash64(n, tokens))))
