@@ -112,6 +112,11 @@ def test_tiles_find_moved_passages(spark):
     ("<style>p{}</style><div hidden>no</div><div style='display:none'>no<p>no</div>yes<script>'</p>'</script>", "yes"),
     ("<pre> a\n   b</pre>", " a\n   b"),
     ("1 &lt; 2 < 3 <!-- never closed > x", "1 < 2 < 3"),
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head><meta charset=utf-8><title>T</title>\n<noscript><img></noscript>Hello<p>you", "Hello\n\nyou"),
+    ("<div title='the hidden side of town'>a</div><nav class=\"menu hidden lg:block\">b</nav>", "a\nb"),
+    ("<p title=\"style='display:none'\">a<p data-style='display:none'>b<p class = hidden>c", "a\n\nb\n\nc"),
+    ("<p class='x' HIDDEN>a</p><p hidden='until-found'>b</p><p style=display:none>c</p>d", "d"),
     ("", ""),
 ])
 def test_pages_are_laid_out(page, text):

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<[a-zA-Z][^>]*+>""",
     re.DOTALL)
-_HIDDEN_BY_ATTRIBUTE = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HIDDEN_BY_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _COLUMNS = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
 _START = re.compile(r"""start\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NEVER_SHOWN = frozenset("head script style template noscript title iframe object svg select datalist".split())
+# Any other start tag, and any text, ends a head that is still open.
+_IN_HEAD = frozenset("html head base link meta title noscript noframes style script template".split())
 _UNPARSED = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
              for tag in ("script", "style", "title", "textarea", "iframe")}
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
@@ -124,6 +127,14 @@ def render(page: str) -> str:
     return layout.finish()
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not attributes or not _MAY_HIDE.search(attributes):
+        return False
+    named = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes)]
+    return any(name == "hidden" or name == "style" and _HIDDEN_BY_STYLE.search(value) for name, value in named)
+
+
 class _Layout:
     def __init__(self) -> None:
         self.flow = _Flow()
@@ -131,6 +142,8 @@ class _Layout:
         self.open_tags = {"html": 1}
 
     def text(self, text: str) -> None:
+        if self.stack[-1].tag == "head" and text.strip():
+            self._end_head()
         if not text or self.stack[-1].hidden:
             return
         text = unescape(text) if "&" in text else text
@@ -147,7 +160,13 @@ class _Layout:
         self.flow.add_lines([self.flow.prefix + "".join(self.flow.words).rstrip()])
         self.flow.words.clear()
 
+    def _end_head(self) -> None:
+        while self.stack[-1].tag == "head":
+            self._close_to(len(self.stack) - 1)
+
     def open(self, tag: str, attributes: str) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _ENDS:
             ended, within = _ENDS[tag]
             if any(self.open_tags.get(t) for t in ended):
@@ -157,8 +176,7 @@ class _Layout:
             if not top.hidden and tag in ("br", "hr"):
                 self.flow.block(tag == "hr")
             return
-        element = _Element(tag, top.hidden or tag in _NEVER_SHOWN or bool(
-            attributes and _HIDDEN_BY_ATTRIBUTE.search(attributes)), self.flow.prefix)
+        element = _Element(tag, top.hidden or tag in _NEVER_SHOWN or _hides(attributes), self.flow.prefix)
         if not element.hidden:
             if tag in _BLOCKS:
                 nested = tag in ("ul", "ol") and self.open_tags.get("li")
