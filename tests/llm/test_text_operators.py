@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigilo.llm import benchmark_tiles, language, page_text, personal_data, secret_formats
 
 SCHEMA = "doc_id long, text string, found string"
@@ -93,6 +94,19 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_copies_take_no_place_among_the_texts_learned_from(spark):
+    texts = ["the cat sat on the mat", "dogs bark at night", "rain falls on every roof"]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    once, often = (language.learn_languages(d, texts_per_language=2) for d in (docs, docs.crossJoin(spark.range(5))))
+    assert once.bits.shape == often.bits.shape and (once.bits == often.bits).all()
+
+
+def test_corpus_without_named_languages_keeps_its_texts(spark):
+    docs = _docs(spark, ["the cat", "12 + 3!", None, "été"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 3}
+
+
 def test_tiles_find_moved_passages(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     moved = "x y Seven eight, nine TEN eleven twelve z one two three four five six q"

@@ -50,15 +50,15 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 400,
                     max_contexts: int = 20_000) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are left out.
 
-    At most ``texts_per_language`` whole texts of each language are read, chosen by a hash
-    of the text, so that reruns learn the same. ``max_contexts`` bounds the contexts of
+    At most ``texts_per_language`` distinct whole texts of each language are read, chosen by a
+    hash of the text, so that reruns learn the same. ``max_contexts`` bounds the contexts of
     more than one byte; the most frequent ones stay. Without rows there is no language.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
         "lang", F.xxhash64("text").alias("key"), "text")
     order = Window.partitionBy("lang").orderBy("key")
-    chosen = (rows.select("lang", "key").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= texts_per_language).select("lang", "key").distinct())
+    chosen = (rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= texts_per_language).select("lang", "key"))
     grams = (rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi")
              .dropDuplicates(["lang", "key"]).select("lang", "text")
              .mapInArrow(_count_grams, "lang string, gram long, n long")
@@ -75,7 +75,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     guess = F.arrow_udf(_scorer(docs.sparkSession.sparkContext.broadcast(model)),
                         "struct<lang: string, score: double>")
-    known = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)) & F.lit(bool(model.languages))
+    known = has_letter() & F.lit(bool(model.languages))
     packed = docs.select(F.struct("*").alias("doc"), known.alias("known"), guess("text").alias("guess"))
     return packed.select(
         *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")],
@@ -83,6 +83,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.when(F.col("known"), F.col("guess.score")).otherwise(0.0).alias("score"))
 
 
+def has_letter() -> F.Column:
+    """Whether the column ``text`` has a letter, without which it is in no language."""
+    return F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+
+
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Folded bytes of all texts, piece by piece: the text of each, and four columns of bytes.
 
