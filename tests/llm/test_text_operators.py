@@ -119,6 +119,14 @@ def test_tiles_find_moved_passages(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_short_items_are_found_whole_or_not_at_all(spark):
+    item = "Which of the following is the largest planet?"
+    bench = spark.createDataFrame([(1, item), (2, "Name the metal."), (3, "?")], "item_id long, text string")
+    docs = _docs(spark, ["Say which of the following is the best.", f"Quiz: {item} Jupiter", "now name the metal", "name a metal the"])
+    assert sorted(map(tuple, benchmark_tiles.find_leaks(docs, bench).collect())) == [(1, 1, 1.0, 1), (2, 2, 1.0, 1)]
+    assert {r["doc_id"] for r in benchmark_tiles.drop_contaminated(docs, bench).collect()} == {0, 3}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>one<p>two <b>b</b><br>next", "one\n\ntwo b\nnext"),
     ("<ul><li>a<li>b<ol start=3><li>x<li>y</ol><li>c</ul>", "- a\n- b\n  3. x\n  4. y\n- c"),
