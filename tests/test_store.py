@@ -108,6 +108,24 @@ def test_upsert_equals_full_curation_and_reruns_change_nothing(spark, odd, scrat
     assert len(store.list_children(spark, f"{scratch}/demo")) == versions
 
 
+def test_later_deliveries_of_a_quarter_lose_no_case(spark, odd, scratch):
+    data = ReportData(spark, odd)
+    raw = {t: data.raw(t) for t in REPORT_TABLES}
+    q = quality.latest_quarter(raw["demo"]).first()["q"]
+    base, delivery = quality.split_delivery(raw, q)
+    again = F.coalesce(F.pmod(F.hash("caseid"), F.lit(2)) == 0, F.lit(False))
+    part = {t: df.where(again) for t, df in delivery.items()}
+    # Made-up correction: with the lowest version, these reports lose to those of older quarters.
+    part["demo"] = part["demo"].withColumn("caseversion", F.lit("0").cast(part["demo"].schema["caseversion"].dataType))
+    upsert.initialise(spark, base, scratch)
+    upsert.apply_delivery(spark, scratch, delivery, q)
+    upsert.apply_delivery(spark, scratch, part, q)
+    full = curate.current_tables({t: base[t].union(delivery[t].where(~again)).union(part[t]) for t in REPORT_TABLES})
+    for t in REPORT_TABLES:
+        stored = upsert.read_current(spark, scratch, t, full[t].schema)
+        assert rows_key(spark_rows(stored.select(full[t].columns))) == rows_key(spark_rows(full[t])), t
+
+
 def test_upsert_job_updates_its_store(spark, tiny, scratch):
     from vigilo.jobs.ingest import upsert_quarter
 
