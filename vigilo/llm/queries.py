@@ -1,6 +1,7 @@
 """The operators of this package applied to whole tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html)
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+quality), ``pages`` (page_id, url, html)
 and ``benchmark`` (item_id, text) as Parquet.
 """
 
@@ -21,11 +22,14 @@ from vigilo.llm import (
     secret_formats,
     set_join,
     sketches,
+    text_quality,
     virtual_slots,
 )
 from vigilo.session import work_folder
 
 SHARDS = 24
+#: Documents count as good from this score.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,6 +103,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "lang_pred", "score"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from four fifths of those marked as good."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    known = docs.where("NOT held_out AND doc_id IS NOT NULL")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    model = text_quality.learn_quality(known.join(good, "doc_id", "left_semi"), known)
+    return (text_quality.score_quality(docs, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page, laid out in lines."""
     return page_text.extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text")
