@@ -29,7 +29,7 @@ def _texts(n: int, seed: int) -> list[tuple[int, str, str]]:
 def test_held_out_texts_are_told_apart(spark):
     rows = _texts(2000, 1)
     web = spark.createDataFrame(rows[:1600], SCHEMA)
-    model = text_quality.learn_quality(web.where("doc_id % 8 IN (1, 3, 6)"), web)
+    model = text_quality.learn_quality(web, web.where("doc_id % 8 IN (1, 3, 6)"))
     assert model.prior == pytest.approx(0.75, abs=0.1)
     scored = text_quality.score_quality(spark.createDataFrame(rows[1600:], SCHEMA), model).collect()
     right = [(row["score"] >= 0.3) == (row["doc_id"] % 4 != 0) for row in scored]
@@ -39,9 +39,9 @@ def test_held_out_texts_are_told_apart(spark):
 def test_odd_texts_and_missing_sides(spark):
     texts = [None, "", "   ", "\U0001F600", "A " * 700_000]
     docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
-    blank = text_quality.learn_quality(docs.limit(0), docs)
+    blank = text_quality.learn_quality(docs, docs.limit(0))
     assert [row["score"] for row in text_quality.score_quality(docs, blank).collect()] == [0.5] * len(texts)
-    single = text_quality.learn_quality(docs.limit(1), docs)
+    single = text_quality.learn_quality(docs, docs.limit(1))
     assert all(0 <= row["score"] <= 1 for row in text_quality.score_quality(docs, single).collect())
     assert text_quality.score_quality(docs.limit(0), single).count() == 0
 

@@ -109,7 +109,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     known = docs.where("NOT held_out AND doc_id IS NOT NULL")
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    model = text_quality.learn_quality(known.join(good, "doc_id", "left_semi"), known)
+    model = text_quality.learn_quality(known, good)
     return (text_quality.score_quality(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
 

@@ -44,14 +44,15 @@ class QualityModel:
     prior: float
 
 
-def learn_quality(trusted: DataFrame, unlabelled: DataFrame, key: str = "doc_id", sample: int = 4000) -> QualityModel:
-    """Learn from the column ``text`` of good and of unlabelled texts.
+def learn_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", sample: int = 4000) -> QualityModel:
+    """Learn from the column ``text`` of ``docs``, of which those with a ``key`` in ``trusted`` are good.
 
-    From each side, the ``sample`` rows with the lowest hash of ``key`` are learned from. Null
-    texts count as empty. Without rows on either side every text scores 0.5.
+    The ``sample`` keys with the lowest hashes are learned from, once among trusted texts and once
+    among all. Null texts count as empty. Without any trusted text every text scores 0.5.
     """
-    good, web = _sampled_features(trusted, key, sample), _sampled_features(unlabelled, key, sample)
-    if not len(good) or not len(web):
+    good = _sampled_features(docs, docs.select(key).join(trusted.select(key), key, "left_semi"), key, sample)
+    web = _sampled_features(docs, docs.select(key), key, sample)
+    if not len(good):
         return QualityModel(np.zeros(_FEATURES, np.float32), 0.0, 0.5)
     found = np.flatnonzero(good.any(axis=0) | web.any(axis=0))
     good, web = _with_one(good[:, found]), _with_one(web[:, found])
@@ -76,9 +77,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", F.arrow_udf(score, "double")("text"))
 
 
-def _sampled_features(docs: DataFrame, key: str, sample: int) -> np.ndarray:
-    chosen = docs.select(F.xxhash64(key).alias("order"), "text").orderBy("order").limit(sample)
-    rows = chosen.select("text").mapInArrow(_list_features, "feature array<float>").toArrow()["feature"].combine_chunks()
+def _sampled_features(docs: DataFrame, keys: DataFrame, key: str, sample: int) -> np.ndarray:
+    chosen = keys.distinct().orderBy(F.xxhash64(key), key).limit(sample)
+    texts = docs.join(F.broadcast(chosen), key, "left_semi")  # ``sample`` keys at most
+    rows = texts.select("text").mapInArrow(_list_features, "feature array<float>").toArrow()["feature"].combine_chunks()
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, _FEATURES) if len(rows) else np.zeros((0, _FEATURES))
 
 
