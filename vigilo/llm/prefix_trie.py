@@ -52,8 +52,8 @@ def conversation_trie(turns: DataFrame) -> Trie:
 def turn_steps(turns: DataFrame) -> DataFrame:
     """``conv_id, depth, token, words`` of every turn, all that the trie needs to know of it."""
     words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    narrow = turns.select("conv_id", "turn", "role", "text")
-    return place_turns(narrow).select("conv_id", F.col("place").alias("depth"), "token", words.alias("words"))
+    counted = turns.select("conv_id", "turn", "role", "text", words.alias("words"))
+    return place_turns(counted).select("conv_id", F.col("place").alias("depth"), "token", "words")
 
 
 def build_trie(steps: DataFrame, conversations: DataFrame) -> Trie:
