@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vigilo.llm.turns import place_turns, turn_token
+from vigilo.llm.words import text_slices
 from vigilo.session import share
 
 REROLE, DELETE, INSERT, KEEP_TRUNCATED = 1, 2, 5, 5
@@ -37,7 +38,6 @@ _ORDERLY = ("su", "ua", "au")
 _SPAN = pa.struct([("first", pa.string()), ("last", pa.string()), ("illegal", pa.int64()),
                    ("cells", pa.list_(pa.struct([("cost", pa.int64()), ("edits", pa.string())])))])
 _SPAN_DDL = "struct<first: string, last: string, illegal: long, cells: array<struct<cost: long, edits: string>>>"
-_ROWS_PER_BATCH = 1 << 16
 
 #: A cell for each symbol [p q], at 4 * p + q; None where no edits lead from p to q.
 Cells = tuple[tuple[int, str] | None, ...]
@@ -201,16 +201,24 @@ def _list_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a system turn.
     """
     for batch in batches:
-        for conv, audit in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            edits = np.frombuffer(audit.encode(), "S1")
-            old, new = np.cumsum(edits != b"I"), np.cumsum(edits != b"D")
-            for start in range(0, len(edits), _ROWS_PER_BATCH):
-                part = np.arange(start, min(start + _ROWS_PER_BATCH, len(edits)))
-                part = part[edits[part] != b"D"]
-                speaker = np.where((new[part] - new[-1] % 2) % 2 == 1, "user", "assistant")
-                edit = edits[part].astype("U1")
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([conv.as_py()] * len(part), conv.type),
-                    pa.array(old[part], pa.int64(), mask=edit == "I"), pa.array(new[part], pa.int64()),
-                    pa.array(edit.tolist(), pa.string()), pa.array(speaker.tolist(), pa.string(), mask=edit == "K"),
-                ], ["conv_id", "old_place", "place", "edit", "role"])
+        for part in text_slices(batch, "audit"):
+            audits = part.column("audit").to_pylist()
+            edits = np.frombuffer("".join(audits).encode(), "S1")
+            lengths = np.array([len(a) for a in audits])
+            owner, begins = np.repeat(np.arange(len(audits)), lengths), np.cumsum(lengths) - lengths
+
+            def counted(which: np.ndarray) -> np.ndarray:
+                """How many edits up to each one are so, within its conversation."""
+                total = np.concatenate([[0], np.cumsum(which)])
+                return total[1:] - total[begins][owner]
+
+            old, new = counted(edits != b"I"), counted(edits != b"D")
+            turns = np.bincount(owner, weights=edits != b"D", minlength=len(audits)).astype(np.int64)
+            stays = np.flatnonzero(edits != b"D")
+            edit = edits[stays].astype("U1")
+            speaker = np.where((new - turns[owner] % 2)[stays] % 2 == 1, "user", "assistant")
+            yield pa.RecordBatch.from_arrays([
+                part.column("conv_id").take(pa.array(owner[stays])),
+                pa.array(old[stays], pa.int64(), mask=edit == "I"), pa.array(new[stays], pa.int64()),
+                pa.array(edit.tolist(), pa.string()), pa.array(speaker.tolist(), pa.string(), mask=edit == "K"),
+            ], ["conv_id", "old_place", "place", "edit", "role"])
