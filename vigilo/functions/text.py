@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trailing company-form words removed from sender names, one at a time from the end.
-COMPANY_SUFFIXES = (
-    "inc incorporated corp corporation company co ltd limited llc plc ag gmbh sa nv bv oyj kk"
-).split()
+COMPANY_SUFFIXES = ("inc", "incorporated", "corp", "corporation", "company", "co", "ltd", "limited", "llc", "plc",
+                    "ag", "gmbh", "sa", "nv", "bv", "oyj", "kk")
 
 # Readable labels for drug role codes and serious-outcome codes.
 ROLE_LABELS = {
@@ -87,6 +86,12 @@ def quarter_label(c: Column | str) -> Column:
     return F.when(squeezed.rlike(_QUARTER), squeezed).otherwise(F.lit(""))
 
 
+def full_date(c: Column | str) -> Column:
+    """The day of a complete, valid YYYYMMDD date, else NULL."""
+    t = strip(c)
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+
+
 def lenient_number(c: Column | str) -> Column:
     """Text to double when it is a plain decimal number, else NULL ('NA', '1,000', 'NaN' ...)."""
     t = strip(c)

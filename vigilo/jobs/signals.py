@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.operators import marts, signals
-from vigilo.sources.tables import ReportData
+from vigilo.operators import duplicates, marts, signals
+from vigilo.sources.tables import ReportData, report_data
 
 
 def trending_drugs(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -30,6 +30,30 @@ def disproportionality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.disproportionality(data.drug_slim, data.reac_slim)
 
 
+def signal_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter in which each drug and reaction pair first became a safety signal."""
+    data = report_data(spark, data_dir)
+    return signals.signal_onset(data.demo_slim, data.drug_slim, data.reac_slim)
+
+
+def drug_interaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ingredients with which a reaction is reported more often together than alone."""
+    data = report_data(spark, data_dir)
+    return signals.drug_interactions(data.drug_slim, data.reac_slim)
+
+
+def time_to_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the start of therapy to each reaction, as quartiles per primary suspect drug."""
+    data = ReportData(spark, data_dir)
+    return signals.time_to_onset(data.current_demo, data.pruned("drug"), data.pruned("ther"), data.reac_slim)
+
+
+def suspected_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cases with different ids that probably describe the same event."""
+    data = report_data(spark, data_dir)
+    return duplicates.suspected_duplicates(data.demo_slim, data.drug_slim, data.reac_slim)
+
+
 def approx_drug_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cases per drug name (HyperLogLog++, about 1% relative error)."""
     return signals.approx_case_counts(ReportData(spark, data_dir).drug_slim)

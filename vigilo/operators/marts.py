@@ -49,14 +49,13 @@ def fact_manufacturer_quarter(demo_slim: DataFrame) -> DataFrame:
     return fact_by_quarter(demo_slim, "canonical_mfr")
 
 
-def postings(df: DataFrame, key: str) -> DataFrame:
+def postings(pairs: DataFrame, key: str) -> DataFrame:
     """Inverted index: key -> ids sorted as text, with their number.
 
-    Ids are de-duplicated per key first (a shuffle on (key, id), so no hot key is one
-    group), then gathered. The gathered array is the mart's published shape: a single value
-    holding every id of a key. ``bucketed_postings`` gives the spill-friendly form.
+    ``pairs`` holds each (key, id) once, so no hot key is one group before the ids are
+    gathered. The gathered array is the mart's published shape: a single value holding every
+    id of a key. ``bucketed_postings`` gives the spill-friendly form.
     """
-    pairs = df.select(key, "primaryid").distinct()
     return pairs.groupBy(key).agg(
         F.array_sort(F.collect_list("primaryid")).alias("primaryids"),
         F.count(F.lit(1)).alias("n_cases"),
@@ -76,12 +75,17 @@ def bucketed_postings(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     )
 
 
-def postings_quarter(demo_slim: DataFrame) -> DataFrame:
-    return postings(demo_slim.where(F.col("year_q") != ""), "year_q")
+def _pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct (key, primaryid) of the rows whose key is not blank."""
+    return rows.where(tx.not_blank(key)).select(key, "primaryid").distinct()
 
 
-def postings_drug(drug_slim: DataFrame) -> DataFrame:
-    return postings(drug_slim.where(tx.not_blank("drugname")), "drugname")
+def quarter_cases(demo_slim: DataFrame) -> DataFrame:
+    return _pairs(demo_slim, "year_q")
+
+
+def drug_cases(drug_slim: DataFrame) -> DataFrame:
+    return _pairs(drug_slim, "drugname")
 
 
 def _by_drug_and_role(drug_slim: DataFrame) -> DataFrame:
@@ -89,16 +93,36 @@ def _by_drug_and_role(drug_slim: DataFrame) -> DataFrame:
         F.concat_ws("|", "drugname", "role_cod").alias("drug_role_key"), "primaryid")
 
 
+def drug_role_cases(drug_slim: DataFrame) -> DataFrame:
+    return _pairs(_by_drug_and_role(drug_slim), "drug_role_key")
+
+
+def reaction_cases(reac_slim: DataFrame) -> DataFrame:
+    return _pairs(reac_slim, "pt")
+
+
+def manufacturer_cases(demo_slim: DataFrame) -> DataFrame:
+    return _pairs(demo_slim, "canonical_mfr")
+
+
+def postings_quarter(demo_slim: DataFrame) -> DataFrame:
+    return postings(quarter_cases(demo_slim), "year_q")
+
+
+def postings_drug(drug_slim: DataFrame) -> DataFrame:
+    return postings(drug_cases(drug_slim), "drugname")
+
+
 def postings_drug_role(drug_slim: DataFrame) -> DataFrame:
-    return postings(_by_drug_and_role(drug_slim), "drug_role_key")
+    return postings(drug_role_cases(drug_slim), "drug_role_key")
 
 
 def postings_reaction(reac_slim: DataFrame) -> DataFrame:
-    return postings(reac_slim.where(tx.not_blank("pt")), "pt")
+    return postings(reaction_cases(reac_slim), "pt")
 
 
 def postings_manufacturer(demo_slim: DataFrame) -> DataFrame:
-    return postings(demo_slim.where(tx.not_blank("canonical_mfr")), "canonical_mfr")
+    return postings(manufacturer_cases(demo_slim), "canonical_mfr")
 
 
 def posting_slices(demo_slim: DataFrame, drug_slim: DataFrame, reac_slim: DataFrame,

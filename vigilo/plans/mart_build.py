@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vigilo.operators import marts, slim
-from vigilo.sources import store
+from vigilo.sources import layers, store
 from vigilo.sources.tables import ReportData
 
 MART_NAMES = (
@@ -78,7 +78,7 @@ def build(spark: SparkSession, data: ReportData, target: str, force: bool = Fals
             status = "built"
         else:
             status = "skipped"
-        n = store.read_latest(spark, table_dir).count()
+        n = layers.read(spark, target, m).count()
         rows.append((m, status, int(n)))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
@@ -100,7 +100,7 @@ class MartData:
             if name.startswith("_") or self.fallback is None:
                 raise AttributeError(f"{name} is no mart and no data folder was given")
             return getattr(self.fallback, name)
-        df = store.read_latest(self.spark, f"{self.target}/{name}")
+        df = layers.read(self.spark, self.target, name)
         if df is None:
             if self.fallback is None:
                 raise FileNotFoundError(f"no complete version of {name} under {self.target}")
@@ -108,6 +108,11 @@ class MartData:
         return df
 
 
+def _fold(spark: SparkSession, target: str, name: str) -> None:
+    """Store a mart that carries changes anew, so one folder holds all of it."""
+    layers.fold(spark, target, name, ["year_q"] if name in PARTITIONED else None)
+
+
 def _make_room(spark: SparkSession, name: str) -> None:
     """Take an earlier table or view out of the way without deleting any data."""
     if not spark.catalog.tableExists(name):
@@ -132,6 +137,7 @@ def register(spark: SparkSession, target: str, database: str = "ae", names: Sequ
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for m in names:
+        _fold(spark, target, m)
         path = store.latest_complete(spark, f"{target}/{m}")
         if path is None:
             raise FileNotFoundError(f"mart {m} has no complete version under {target}")
@@ -152,6 +158,7 @@ def compact_marts(spark: SparkSession, target: str, out: str, names: Sequence[st
     """Rewrite the hot marts into fewer, larger files under ``out``; (table_name, n_rows)."""
     rows = []
     for m in names:
+        _fold(spark, target, m)
         src = store.latest_complete(spark, f"{target}/{m}")
         if src is None:
             raise FileNotFoundError(f"mart {m} has no complete version under {target}")
