@@ -35,12 +35,13 @@ def test_classes_equal_brute_force(spark, request, folder, size, percent):
     assert sorted(map(tuple, found), key=str) == _brute_force_classes(rows, size, percent)
 
 
-def test_large_families_are_cut_without_losing_links(spark, monkeypatch):
-    # Made-up near copies: each differs from the next in one word of forty.
-    monkeypatch.setattr(set_join, "BLOCK_SETS", 3)
+@pytest.mark.parametrize("near_copies", [2, 14])
+def test_large_families_are_cut_without_losing_links(spark, monkeypatch, near_copies):
+    # Made-up near copies: each differs from the next in one word of forty, a chain if there are many.
+    monkeypatch.setattr(set_join, "BLOCK_SHINGLES", 120)
     words = [f"w{i}" for i in range(40)]
-    rows = []
-    for i in range(14):
+    rows = [(20 + i, " ".join([*words, f"y{i}"])) for i in range(12)]
+    for i in range(near_copies):
         words[i * 2] = f"x{i}"
         rows.append((i, " ".join(words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -12,8 +12,10 @@ families:
    a set takes part once for each range of sizes that its partners can have, and families
    never reach from small sets to large ones. Repeats within a map task are linked there,
    so a signature that very many near copies share does not gather in one task.
-2. Families are packed into blocks. A family too large for a block is cut into chunks and
-   every pair of chunks becomes a block of its own.
+2. Families are packed into blocks of a limited number of shingles. In a family too large
+   for a block, every set is first compared with one of them. Sets that link with it are
+   connected already, so only the others are compared with all: the family is cut into
+   chunks, and every pair of chunks with such a set becomes a block of its own.
 3. Each block builds its inverted lists and searches them for every set. It reports which
    sets are connected, not every link.
 
@@ -35,8 +37,10 @@ from vigilo.llm.tables import counted
 from vigilo.llm.words import Words, hash_words, mix, shingle_sets, text_slices
 from vigilo.session import share
 
-#: Sets in a block, or in a chunk of a large family.
-BLOCK_SETS = 2000
+#: Shingles of the sets in a block, or in a chunk of a large family.
+BLOCK_SHINGLES = 500_000
+#: Signatures that meet in one task's group.
+_BUCKET_SIGNATURES = 1_000_000
 #: Differences that one row of signatures allows for; steps of about a quarter.
 _STEPS = np.unique(np.floor(1.25 ** np.arange(100)).astype(np.int64) - 1)
 
@@ -92,34 +96,69 @@ def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _components_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """``(set_id, component)`` for every set that links with another one."""
-    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shingles = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    # A set sends a signature for each difference it may have, in each range of sizes.
+    expected = shingles * (100 - percent) // percent * 2
+    buckets = max(2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), expected // _BUCKET_SIGNATURES)
     signatures = texts.select("text").mapInArrow(
         _signed(size, percent, buckets), "bucket int, signatures binary, links binary")
     met = signatures.groupBy("bucket").applyInArrow(_meet, "a long, b long")
     families = share(connected_components(met))
 
-    n_blocks = families.count() // BLOCK_SETS + 1
-    large = (families.groupBy("component").count().where(F.col("count") > BLOCK_SETS)
-             .select("component", F.ceil(F.col("count") / BLOCK_SETS).cast("int").alias("chunks")))
-    seats = (sets.select("set_id", "text_key", F.explode("seats").alias("node"))
-             .join(families, "node").groupBy("set_id", "node", "component").agg(F.min("text_key").alias("text_key")))
+    seats = (sets.select("set_id", "text_key", "n_shingles", F.explode("seats").alias("node"))
+             .join(families, "node").groupBy("set_id", "component")
+             .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles")))
     seated = share(seats)
-    placed = seated.join(large, "component", "left").select(
-        "set_id", F.col("chunks").isNotNull().alias("cut"),
-        F.when(F.col("chunks").isNull(), F.pmod(F.xxhash64("component"), F.lit(n_blocks)))
-        .otherwise(F.col("component")).alias("block"),
-        F.coalesce(F.pmod(F.xxhash64("set_id"), F.col("chunks")), F.lit(0)).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)).alias("other")).distinct()
+    weights = share(seated.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.min("set_id").alias("first")))
+    large = weights.where(F.col("weight") > BLOCK_SHINGLES).select("component", "first")
+    n_blocks = (weights.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
     wanted = seated.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
-    members = (texts.join(counted(wanted), "text_key", "left_semi").select("text")
-               .mapInArrow(_packed(size), "set_id long, elements binary")
-               .groupBy("set_id").agg(F.first("elements").alias("elements")))
-    links = (members.join(placed, "set_id")
-             .groupBy("cut", "block", F.least("chunk", "other").alias("low"),
-                      F.greatest("chunk", "other").alias("high"))
-             .applyInPandas(_searched(percent), "a long, b long"))
-    return connected_components(links).withColumnRenamed("node", "set_id")
+    members = share(texts.join(counted(wanted), "text_key", "left_semi").select("text")
+                    .mapInArrow(_packed(size), "set_id long, elements binary")
+                    .groupBy("set_id").agg(F.first("elements").alias("elements")))
+    in_blocks = seated.join(large, "component", "left_anti").select(
+        "set_id", F.pmod(F.xxhash64("component"), F.lit(n_blocks)).alias("block"), F.lit(None).cast("struct<a: int, b: int>").alias("pair"))
+    with_first = share(_linked_with_first(seated.join(large, "component"), members, percent))
+    links = (members.join(in_blocks.unionByName(_pairs_of_chunks(with_first)), "set_id")
+             .groupBy("block", "pair").applyInPandas(_searched(percent), "a long, b long"))
+    near = with_first.where("linked").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    return connected_components(links.union(near)).withColumnRenamed("node", "set_id")
+
+
+def _linked_with_first(seated: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Add whether each set of a large family links with its ``first`` one."""
+    firsts = seated.select("component", "first").distinct().join(
+        members.select(F.col("set_id").alias("first"), F.col("elements").alias("first_elements")), "first")
+    alike = F.arrow_udf(_alike(percent), "boolean")
+    return (seated.join(members, "set_id").join(firsts.drop("first"), "component")
+            .select("component", "set_id", "first", "n_shingles", alike("elements", "first_elements").alias("linked")))
+
+
+def _pairs_of_chunks(with_first: DataFrame) -> DataFrame:
+    """Blocks ``(set_id, block, pair)`` of all pairs of chunks but those of linked sets alone."""
+    kinds = with_first.groupBy("component").agg(*[
+        F.ceil(F.coalesce(F.sum(F.when(F.col("linked") == linked, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES).cast("int").alias(name)
+        for name, linked in (("near", True), ("others", False))])
+    hashed = F.xxhash64("set_id")
+    # The chunks of sets that are not linked yet come first; each of them meets every chunk.
+    own = F.when(F.col("linked"), F.col("others") + F.pmod(hashed, F.col("near"))).otherwise(F.pmod(hashed, F.col("others")))
+    meets = F.when(F.col("linked"), F.col("others")).otherwise(F.col("others") + F.col("near"))
+    return (with_first.join(kinds, "component").where("others > 0")
+            .select("set_id", F.col("component").alias("block"), own.cast("int").alias("own"),
+                    F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
+            .select("set_id", "block", F.struct(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("pair")))
+
+
+def _alike(percent: int):
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(left, right, strict=True):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
+        return pa.array(found, pa.bool_())
+    return alike
 
 
 def _set_ids(sets: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
