@@ -25,6 +25,8 @@ from pyspark.sql.window import Window
 
 #: Bytes of context a prediction can use.
 DEPTH = 3
+# The training texts of a language are counted in so many groups.
+_COUNT_GROUPS = 8
 #: Texts are scored in pieces of so many bytes.
 _PIECE = 1 << 20
 
@@ -60,8 +62,9 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 400,
     chosen = (rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= texts_per_language).select("lang", "key"))
     grams = (rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi")
-             .dropDuplicates(["lang", "key"]).select("lang", "text")
-             .mapInArrow(_count_grams, "lang string, gram long, n long")
+             .dropDuplicates(["lang", "key"])
+             .groupBy("lang", F.pmod("key", F.lit(_COUNT_GROUPS)).alias("part"))
+             .applyInArrow(_count_grams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toArrow()
     return _build(grams, max_contexts)
 
@@ -111,17 +114,16 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         yield text, columns
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count every byte with the three before it, packed into one integer."""
-    for batch in batches:
-        langs = np.array(batch.column("lang").to_pylist())
-        names, number = np.unique(langs, return_inverse=True)
-        for text, columns in _pieces(batch.column("text")):
-            gram = sum(columns[i].astype(np.int64) << (8 * i) for i in range(DEPTH + 1))
-            keys, n = np.unique((number[text].astype(np.int64) << 32) | gram, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[keys >> 32].tolist(), pa.string()), pa.array(keys & 0xFFFFFFFF), pa.array(n)],
-                ["lang", "gram", "n"])
+def _count_grams(texts: pa.Table) -> pa.Table:
+    """Count every byte with the three before it, packed into one integer, in texts of one language."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for batch in texts.to_batches():
+        for _, columns in _pieces(batch.column("text")):
+            found.append(np.unique(sum(columns[i].astype(np.int64) << (8 * i) for i in range(DEPTH + 1)), return_counts=True))
+    each, times = (np.concatenate(column) for column in zip(*found, strict=True))
+    grams, place = np.unique(each, return_inverse=True)
+    n = np.bincount(place, weights=times, minlength=len(grams)).astype(np.int64)
+    return pa.table({"lang": pa.array([texts["lang"][0].as_py()] * len(grams), pa.string()), "gram": grams, "n": n})
 
 
 def _build(grams: pa.Table, max_contexts: int) -> LanguageModel:
