@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import pytest
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tests.compare import rows_key, spark_rows
 from vigilo.functions import text as tx
-from vigilo.operators import quality
 from vigilo.plans import mart_build, refresh
-from vigilo.sources import layers
+from vigilo.session import share
+from vigilo.sources import layers, store
 from vigilo.sources.raw import REPORT_TABLES
 from vigilo.sources.tables import ReportData
 
@@ -23,49 +24,35 @@ def _rows(df) -> list:
     return rows_key(spark_rows(df))
 
 
-def _assert_fresh(spark, raw, target, report, before):
-    plans = mart_build.builders(ReportData(spark, target, raw))
-    changes = {row["mart"]: row for row in report.collect()}
-    for mart in mart_build.MART_NAMES:
-        now = _rows(getattr(mart_build.MartData(spark, target), mart))
-        assert now == _rows(plans[mart]()), mart
-        row = changes[mart]
-        left, came = list(before[mart]), 0
-        for value in now:
-            if value in left:
-                left.remove(value)
-            else:
-                came += 1
-        assert tuple(row)[1:] == (len(before[mart]), len(left), came, len(now)), mart
-    return {m: _rows(getattr(mart_build.MartData(spark, target), m)) for m in mart_build.MART_NAMES}
-
-
-@pytest.mark.parametrize("folder", ["tiny", "odd"])
-def test_deliveries_leave_what_a_full_build_leaves(spark, scratch, request, folder):
-    raw = _raw(spark, request.getfixturevalue(folder))
-    quarters = sorted(r[0] for r in raw["demo"].select(tx.quarter_label("quarter")).distinct().collect() if r[0])
-    last, middle = quarters[-1], quarters[len(quarters) // 2]
-    earlier, _ = quality.split_delivery(raw, last)
-    refresh.store_marts(spark, earlier, scratch)
+def test_a_delivery_leaves_what_a_full_build_leaves(spark, scratch, tiny):
+    raw = _raw(spark, tiny)
+    refresh.store_marts(spark, raw, scratch)
     stored = {m: _rows(getattr(mart_build.MartData(spark, scratch), m)) for m in mart_build.MART_NAMES}
-    stored = _assert_fresh(spark, raw, scratch, refresh.apply_quarter(spark, raw, last, scratch), stored)
-
-    again = refresh.apply_quarter(spark, raw, last, scratch).collect()
-    assert all((r["rows_removed"], r["rows_added"]) == (0, 0) and r["rows_before"] == r["rows_after"] for r in again)
 
-    # A corrected delivery of an older quarter: some reports are gone, others are newer or have another drug.
-    of_middle = tx.quarter_label("quarter") == middle
+    # The last quarter comes again: some reports are gone, some new, others newer or with another drug.
+    last = raw["demo"].select(F.max(tx.quarter_label("quarter"))).first()[0]
+    of_last = tx.quarter_label("quarter") == last
     pick = F.pmod(F.xxhash64("primaryid"), F.lit(5))
-    corrected = {t: df.where(~of_middle | (pick != 0)) for t, df in raw.items()}
-    corrected["demo"] = corrected["demo"].withColumn("caseversion", F.when(of_middle & (pick == 1), "9").otherwise(F.col("caseversion")))
-    corrected["drug"] = corrected["drug"].withColumn("drugname", F.when(of_middle & (pick == 2), "Newdrugol").otherwise(F.col("drugname")))
-    _assert_fresh(spark, corrected, scratch, refresh.apply_quarter(spark, corrected, middle, scratch), stored)
+    ids = {c: F.concat(F.lit("9"), F.col(c)) for c in ("primaryid", "caseid")}
+    again = {t: df.where(~of_last | (pick != 0)).unionByName(df.where(of_last & (pick == 3)).withColumns(ids)) for t, df in raw.items()}
+    again["demo"] = again["demo"].withColumn("caseversion", F.when(of_last & (pick == 1), "9").otherwise(F.col("caseversion")))
+    again["drug"] = again["drug"].withColumn("drugname", F.when(of_last & (pick == 2), "Newdrugol").otherwise(F.col("drugname")))
+    again = {t: share(df) for t, df in again.items()}
+    report = refresh.apply_quarter(spark, again, last, scratch).collect()
+
+    plans = mart_build.builders(ReportData(spark, scratch, again))
+    for row in report:
+        before, now = Counter(stored[row["mart"]]), Counter(_rows(getattr(mart_build.MartData(spark, scratch), row["mart"])))
+        assert now == Counter(_rows(plans[row["mart"]]())), row["mart"]
+        assert tuple(row)[1:] == (before.total(), (before - now).total(), (now - before).total(), now.total()), row["mart"]
+    assert {row["mart"] for row in report if row["rows_removed"] and row["rows_added"]} >= {"drug_slim", "postings_drug", "drug_summary"}
+
+    repeated = refresh.apply_quarter(spark, again, last, scratch).collect()
+    assert all(tuple(row)[1:] == (row["rows_after"], 0, 0, row["rows_after"]) for row in repeated)
 
 
 def test_unfinished_changes_stay_invisible_and_layers_fold(spark, scratch):
     rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "key string, n int")
-    from vigilo.sources import store
-
     store.write_version(rows, f"{scratch}/t")
     change = store.new_version()
     layers.write_layer(scratch, "t", change, ["key"], rows.where("key IS NULL OR key = 'a'"),

@@ -151,3 +151,17 @@ def test_catalog_tables_match_marts_and_reregister(spark, tiny, scratch):
     spark.sql("USE ae_test")
     assert spark.table("drug_summary").count() == out["ae_test.drug_summary"]
     spark.sql("USE default")
+
+
+def test_landed_lines_reach_the_marts(spark, odd, scratch):
+    stored = {(r.stage, r.table_name): r.n_rows for r in ingest.load_extracts_to_marts(spark, odd, scratch).collect()}
+    assert len(stored) == 42
+    raw = parse_tables(spark.read.parquet(f"{odd}/extract_lines.parquet"))
+    good, bad = quality.validate_tables(raw)
+    for t in REPORT_TABLES:
+        assert stored["raw", t] == raw[t].count() == stored["quarantine", t] + good[t].count(), t
+        assert stored["quarantine", t] == bad.where(F.col("table_name") == t).count(), t
+    plans = mart_build.builders(ReportData(spark, odd, good))
+    for name in ("demo_slim", "drug_summary", "kpi_snapshot"):
+        assert same_rows(store.read_latest(spark, f"{scratch}/marts/{name}"), plans[name]()), name
+    assert stored["current", "demo"] == curate.winning_versions(good["demo"]).count()

@@ -6,12 +6,16 @@ vocabularies and report tables rather than looped over on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
+from vigilo.functions.idlists import parse_id_list
 from vigilo.operators import cohorts as co
 from vigilo.operators import enrichment as en
+from vigilo.operators import listings as ls
 from vigilo.operators import marts
 from vigilo.operators import matching as mt
 from vigilo.operators import measures as ms
@@ -192,13 +196,11 @@ def fuzzy_match(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def parse_case_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vigilo.functions.idlists import parse_id_list
     reqs = report_data(spark, data_dir).table("search_requests")
     return reqs.select("request_id", parse_id_list(F.col("case_ids")).alias("ids"))
 
 
 def cohort_by_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vigilo.functions.idlists import parse_id_list
     ctx = SearchContext(spark, data_dir)
     reqs = ctx.requests.where(F.col("case_ids").isNotNull())
     ids = reqs.select("request_id", parse_id_list(F.col("case_ids")).alias("ids"))
@@ -244,6 +246,29 @@ def manufacturer_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                         for c in ("cases", "deaths", "serious", "unique_drugs", "countries")])
 
 
+def request_cohorts(ctx: SearchContext) -> DataFrame:
+    """(request_id, primaryid) of the cases behind every request, whatever its kind.
+
+    A drug search that resolves to no name uses the case ids that it lists, if any.
+    """
+    names, drug_slim = ctx.resolved_drugs(), ctx.data.drug_slim
+    requests = ctx.requests
+    unnamed = requests.where("kind = 'drug'").join(names.select("request_id"), "request_id", "left_anti")
+    listed = requests.where("kind = 'cases'").select("request_id", "case_ids").union(unnamed.select("request_id", "case_ids"))
+    ids = listed.where("case_ids IS NOT NULL").select("request_id", parse_id_list(F.col("case_ids")).alias("ids"))
+    parts = [co.batch_cohort_by_drug(drug_slim, names, requests), co.batch_cohort_by_ids(drug_slim, ids, requests),
+             co.batch_cohort_by_manufacturer(ctx.data.demo_slim, drug_slim, ctx.resolved_manufacturers(), requests),
+             ctx.reaction_cohorts()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def case_listing_page(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """The cases behind every search request, newest event first, with position and page number."""
+    ctx = SearchContext(spark, data_dir)
+    roles = co.requests_frame(ctx.requests).select("request_id", "req_role")
+    return ls.page_listings(request_cohorts(ctx), roles, ctx.data, page_size)
+
+
 def reaction_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reaction search: number of selected terms and its cohort's outcome numbers."""
     ctx = SearchContext(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.operators import duplicates, marts, signals
+from vigilo.operators import duplicates, evidence, marts, signals
 from vigilo.sources.tables import ReportData, report_data
 
 
@@ -54,6 +54,41 @@ def suspected_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicates.suspected_duplicates(data.demo_slim, data.drug_slim, data.reac_slim)
 
 
+def late_expedited_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer how many of its 15-day expedited reports arrived late."""
+    return evidence.late_expedited_reports(ReportData(spark, data_dir).raw("demo"))
+
+
+def challenge_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases that improved when a drug was stopped and relapsed when it was restarted."""
+    data = ReportData(spark, data_dir)
+    return evidence.challenge_evidence(data.pruned("drug"), data.reac_slim)
+
+
+def trend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters in which a drug and reaction were reported far more often than before."""
+    data = report_data(spark, data_dir)
+    return evidence.trend_spikes(data.demo_slim, data.drug_slim, data.reac_slim)
+
+
+def case_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each follow-up version of a case changed against the version before it."""
+    data = ReportData(spark, data_dir)
+    return evidence.case_version_changes({t: data.raw(t) for t in ("demo", "drug", "reac", "outc")})
+
+
+def standard_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard ingredient name of every spelling, strength and brand."""
+    return evidence.standard_names(report_data(spark, data_dir).drug_slim)
+
+
+def signal_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged signal in plain language, with the cases behind it."""
+    data = report_data(spark, data_dir)
+    found = signals.disproportionality(data.drug_slim, data.reac_slim)
+    return evidence.signal_summaries(found, data.demo_slim, data.drug_slim, data.reac_slim, data.outc_slim)
+
+
 def approx_drug_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cases per drug name (HyperLogLog++, about 1% relative error)."""
     return signals.approx_case_counts(ReportData(spark, data_dir).drug_slim)

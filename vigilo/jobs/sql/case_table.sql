@@ -1,7 +1,8 @@
 WITH fd AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY primaryid ORDER BY
         drug_seq ASC NULLS LAST, COALESCE(drugname, '') ASC, COALESCE(role_cod, '') ASC, drugname ASC NULLS FIRST,
-        role_cod ASC NULLS FIRST, prod_ai ASC NULLS FIRST, route ASC NULLS FIRST, dose_amt ASC NULLS FIRST,
-        dose_unit ASC NULLS FIRST, dose_form ASC NULLS FIRST, dose_freq ASC NULLS FIRST) AS rn
+        role_cod ASC NULLS FIRST, route ASC NULLS FIRST, dose_amt ASC NULLS FIRST,
+        dose_unit ASC NULLS FIRST, dose_form ASC NULLS FIRST, dose_freq ASC NULLS FIRST,
+        prod_ai ASC NULLS FIRST) AS rn
       FROM drug_slim WHERE role_cod = 'PS' AND primaryid IN (SELECT primaryid FROM velnoxa_ps)) WHERE rn = 1),
 fr AS (SELECT primaryid, MIN(pt) AS top_reaction FROM reac_slim WHERE COALESCE(regexp_replace(pt, '^\s+|\s+$', '', 'g'), '') <> '' GROUP BY 1),
 fi AS (SELECT primaryid, MIN(indi_pt) AS top_indication FROM indi_slim WHERE COALESCE(regexp_replace(indi_pt, '^\s+|\s+$', '', 'g'), '') <> '' GROUP BY 1),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
 from vigilo.operators import filters as flt
+from vigilo.operators.ranking import number_rows
+from vigilo.session import share
 
 
 def _null_last_seq() -> Column:
@@ -18,14 +20,14 @@ def _null_last_seq() -> Column:
 
 
 def first_drug(drug_slim: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per case the drug record with the smallest drug_seq (NULL last), ties by name then role.
+    """Per case the drug record with the smallest drug_seq (NULL last), ties by name, role, then the other fields.
 
     A ``min(struct(...))`` aggregate with partial results: no sort of a whole case group.
     """
     rec = F.struct(
         F.col("drug_seq").isNull().alias("_seq_null"), _null_last_seq().alias("_seq"),
         F.coalesce("drugname", F.lit("")).alias("_name"), F.coalesce("role_cod", F.lit("")).alias("_role"),
-        "drug_seq", "drugname", "role_cod", "prod_ai", "route", "dose_amt", "dose_unit", "dose_form", "dose_freq")
+        "drug_seq", "drugname", "role_cod", "route", "dose_amt", "dose_unit", "dose_form", "dose_freq", "prod_ai")
     return drug_slim.groupBy(*by, "primaryid").agg(F.min(rec).alias("r")).select(
         *by, "primaryid", "r.drug_seq", "r.drugname", "r.role_cod", "r.prod_ai", "r.route", "r.dose_amt",
         "r.dose_unit", "r.dose_form", "r.dose_freq")
@@ -120,6 +122,27 @@ def paginate(listing: DataFrame, page: int, page_size: int = 100) -> DataFrame:
                                 .cast("bigint"))
 
 
+def page_listings(cohorts: DataFrame, roles: DataFrame, data, page_size: int = 100) -> DataFrame:
+    """The complete case listing of every request, with each case's position and page.
+
+    ``cohorts`` holds (request_id, primaryid) and ``roles`` each request's role filter
+    (request_id, req_role; NULL for all roles). A case that many requests list is put
+    together once for each role filter. Positions follow ``listing_order``; no task sorts all
+    cases of a request.
+    """
+    role = F.coalesce("req_role", F.lit("*"))
+    asked = share(cohorts.join(roles, "request_id").select("request_id", role.alias("role_key"), "primaryid").distinct())
+    cases = asked.select("role_key", "primaryid").distinct()
+    records = data.drug_slim.join(cases, "primaryid").where((F.col("role_key") == "*") | (F.col("role_cod") == F.col("role_key")))
+    facts = ["event_dt", "occr_country", "mfr_sndr", "canonical_mfr", "lit_ref"]
+    demo = data.demo_slim.groupBy("primaryid").agg(F.max(F.struct(*facts)).alias("d")).select("primaryid", "d.*")
+    table = share(case_table(cases, demo, records, data.reac_slim, data.outc_slim, data.indi_slim, by=("role_key",)))
+    listed = asked.join(table.select("role_key", "primaryid", "event_dt"), ["role_key", "primaryid"])
+    placed = number_rows(listed, ["request_id"], listing_order()).drop("event_dt")
+    page = F.floor((F.col("position") - 1) / page_size).cast("bigint") + 1
+    return placed.join(table, ["role_key", "primaryid"]).select("request_id", "position", page.alias("page"), *CASE_TABLE_COLUMNS)
+
+
 def drug_reaction_pairs(drug_slim: DataFrame, reac_slim: DataFrame, primary_only: bool = True) -> DataFrame:
     """Distinct (case, drug, reaction) pairs within each case, optionally primary suspects only.
 
