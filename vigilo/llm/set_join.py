@@ -105,38 +105,46 @@ def _components_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: i
     met = signatures.groupBy("bucket").applyInArrow(_meet, "a long, b long")
     families = share(connected_components(met))
 
-    seats = (sets.select("set_id", "text_key", "n_shingles", F.explode("seats").alias("node"))
-             .join(families, "node").groupBy("set_id", "component")
-             .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles")))
-    seated = share(seats)
+    # One document stands for all that have the set.
+    seated = share(sets.select("set_id", "n_shingles", F.struct("text_key", "doc_id").alias("holder"), F.explode("seats").alias("node"))
+                   .join(families, "node").groupBy("set_id", "component")
+                   .agg(F.min("holder").alias("holder"), F.first("n_shingles").alias("n_shingles")))
     weights = share(seated.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.min("set_id").alias("first")))
     large = weights.where(F.col("weight") > BLOCK_SHINGLES).select("component", "first")
     n_blocks = (weights.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
-    wanted = seated.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
-    members = share(texts.join(counted(wanted), "text_key", "left_semi").select("text")
-                    .mapInArrow(_packed(size), "set_id long, elements binary")
-                    .groupBy("set_id").agg(F.first("elements").alias("elements")))
-    in_blocks = seated.join(large, "component", "left_anti").select(
-        "set_id", F.pmod(F.xxhash64("component"), F.lit(n_blocks)).alias("block"), F.lit(None).cast("struct<a: int, b: int>").alias("pair"))
-    with_first = share(_linked_with_first(seated.join(large, "component"), members, percent))
-    links = (members.join(in_blocks.unionByName(_pairs_of_chunks(with_first)), "set_id")
-             .groupBy("block", "pair").applyInPandas(_searched(percent), "a long, b long"))
+    whole = seated.join(large, "component", "left_anti").select(
+        "set_id", F.struct(F.pmod(F.xxhash64("component"), F.lit(n_blocks)).alias("block"), F.lit(-1).alias("low"), F.lit(-1).alias("high")).alias("place"))
+    with_first = share(_linked_with_first(texts, seated.join(large, "component"), size, percent))
+    holders = seated.groupBy("set_id").agg(F.min("holder").alias("holder"))
+    places = whole.unionByName(_pairs_of_chunks(with_first)).groupBy("set_id").agg(F.collect_set("place").alias("places"))
+    links = (_elements(texts, holders.join(places, "set_id"), size, "places array<struct<block: long, low: int, high: int>>")
+             .select("set_id", "elements", F.explode("places").alias("place"))
+             .groupBy("place").applyInPandas(_searched(percent), "a long, b long"))
     near = with_first.where("linked").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     return connected_components(links.union(near)).withColumnRenamed("node", "set_id")
 
 
-def _linked_with_first(seated: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Add whether each set of a large family links with its ``first`` one."""
-    firsts = seated.select("component", "first").distinct().join(
-        members.select(F.col("set_id").alias("first"), F.col("elements").alias("first_elements")), "first")
+def _elements(texts: DataFrame, holders: DataFrame, size: int, *more: str) -> DataFrame:
+    """``set_id, elements`` of the documents in ``holders``, with its columns ``more`` ("name type")."""
+    names = [column.partition(" ")[0] for column in more]
+    wanted = counted(holders.select(F.col("holder.text_key").alias("key"), F.col("holder.doc_id").alias("id"), *names))
+    return (texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
+            .select("text", *names).mapInArrow(_packed(size), ", ".join(["set_id long", "elements binary", *more])))
+
+
+def _linked_with_first(texts: DataFrame, seated: DataFrame, size: int, percent: int) -> DataFrame:
+    """Whether each set of a large family links with its ``first`` one."""
+    firsts = (_elements(texts, seated.where("set_id = first"), size, "component long")
+              .select("component", F.col("set_id").alias("first"), F.col("elements").alias("first_elements")))
     alike = F.arrow_udf(_alike(percent), "boolean")
-    return (seated.join(members, "set_id").join(firsts.drop("first"), "component")
-            .select("component", "set_id", "first", "n_shingles", alike("elements", "first_elements").alias("linked")))
+    linked = (_elements(texts, seated, size, "component long", "n_shingles long").join(firsts, "component")
+              .select("component", "set_id", "first", "n_shingles", alike("elements", "first_elements").alias("linked")))
+    return linked.dropDuplicates(["component", "set_id"])
 
 
 def _pairs_of_chunks(with_first: DataFrame) -> DataFrame:
-    """Blocks ``(set_id, block, pair)`` of all pairs of chunks but those of linked sets alone."""
+    """``(set_id, place)`` in the blocks of all pairs of chunks but those of linked sets alone."""
     kinds = with_first.groupBy("component").agg(*[
         F.ceil(F.coalesce(F.sum(F.when(F.col("linked") == linked, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES).cast("int").alias(name)
         for name, linked in (("near", True), ("others", False))])
@@ -147,7 +155,7 @@ def _pairs_of_chunks(with_first: DataFrame) -> DataFrame:
     return (with_first.join(kinds, "component").where("others > 0")
             .select("set_id", F.col("component").alias("block"), own.cast("int").alias("own"),
                     F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
-            .select("set_id", "block", F.struct(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("pair")))
+            .select("set_id", F.struct("block", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("place")))
 
 
 def _alike(percent: int):
@@ -197,10 +205,12 @@ def _packed(size: int):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = shingle_sets(hash_words(part.column("text")), size)
-                _, first, ids = _set_ids(sets)
+                rows, first, ids = _set_ids(sets)
                 elements = [x.tobytes() for x in np.split(sets.hash, first[1:])] if len(first) else []
+                more = [name for name in part.schema.names if name != "text"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids.view(np.int64)), pa.array(elements, pa.binary())], ["set_id", "elements"])
+                    [pa.array(ids.view(np.int64)), pa.array(elements, pa.binary()), *[part.column(c).take(pa.array(rows)) for c in more]],
+                    ["set_id", "elements", *more])
     return pack
 
 
