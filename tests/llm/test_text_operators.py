@@ -145,6 +145,18 @@ def test_pages_are_laid_out(page, text):
     assert page_text.render(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<svg><title>no</title><text>drawn</text></svg><object>instead</object>", "drawninstead"),
+    ("<select><option>One<option selected>Two</select>", "One Two"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p></div>", "yes"),
+    ("<div style='display:none'>no<p style='visibility: visible'>no</p></div>", ""),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td rowspan=3 colspan=2>b<td>x<tr><td>c<tr><td>d<td>y<tr><td>e<td>f</table>", "a  b    x\nc\nd       y\ne  f"),
+])
+def test_all_visible_text_stays_in_its_column(page, text):
+    assert page_text.render(page) == text
+
+
 def test_page_table_keeps_its_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<div>" * 5000 + "deep", "old")], "page_id int, html string, text string")
     assert [r["text"] for r in page_text.extract_text(pages).orderBy("page_id").collect()] == [None, "deep"]

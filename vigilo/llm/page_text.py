@@ -19,13 +19,15 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<[a-zA-Z][^>]*+>""",
     re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HIDDEN_BY_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
 _MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _COLUMNS = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
+_ROWS = re.compile(r"""rowspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
 _START = re.compile(r"""start\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NEVER_SHOWN = frozenset("head script style template noscript title iframe object svg select datalist".split())
+_NEVER_SHOWN = frozenset("head script style template noscript title iframe datalist".split())
 # Any other start tag, and any text, ends a head that is still open.
 _IN_HEAD = frozenset("html head base link meta title noscript noframes style script template".split())
 _UNPARSED = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
@@ -94,14 +96,36 @@ class _Flow:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "item", "rows", "outer", "columns", "prefix")
+    __slots__ = ("tag", "gone", "unseen", "item", "rows", "outer", "columns", "deep", "spans", "prefix")
 
-    def __init__(self, tag: str, hidden: bool, prefix: str) -> None:
-        self.tag, self.hidden, self.prefix = tag, hidden, prefix
+    def __init__(self, tag: str, gone: bool, unseen: bool, prefix: str) -> None:
+        # What is in an unseen element can be made visible again, but nothing in one that is gone.
+        self.tag, self.gone, self.unseen, self.prefix = tag, gone, unseen, prefix
         self.item: int | None = None  # next number of an ordered list
         self.rows: list[list[str]] | None = None  # of a table
         self.outer: _Flow | None = None  # what surrounds a cell
-        self.columns = 1
+        self.columns = self.deep = 1  # columns and rows of a cell
+        self.spans: dict[int, int] = {}  # rows that cells above still take up, by column
+
+    @property
+    def hidden(self) -> bool:
+        return self.gone or self.unseen
+
+    def add_cell(self, text: str, columns: int, deep: int) -> None:
+        """Put a cell into the last row of a table, beside those that reach down into it."""
+        row = self.rows[-1]
+        while self.spans.get(len(row)):
+            self.spans[len(row)] -= 1
+            row.append("")
+        if deep > 1:
+            self.spans.update(dict.fromkeys(range(len(row), len(row) + columns), deep - 1))
+        row += [text] + [""] * (columns - 1)
+
+    def add_row(self) -> None:
+        for column in self.spans:
+            if self.rows and column >= len(self.rows[-1]) and self.spans[column]:
+                self.spans[column] -= 1
+        self.rows.append([])
 
 
 def render(page: str) -> str:
@@ -127,18 +151,24 @@ def render(page: str) -> str:
     return layout.finish()
 
 
-def _hides(attributes: str) -> bool:
-    """Whether an element with these attributes is not shown."""
+def _hides(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element with these attributes is gone, and whether it is unseen (None: as its parent)."""
     if not attributes or not _MAY_HIDE.search(attributes):
-        return False
-    named = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes)]
-    return any(name == "hidden" or name == "style" and _HIDDEN_BY_STYLE.search(value) for name, value in named)
+        return False, None
+    gone, unseen = False, None
+    for name, value in _ATTRIBUTE.findall(attributes):
+        gone |= name.lower() == "hidden"
+        if name.lower() == "style":
+            gone |= bool(_NO_DISPLAY.search(value))
+            if stated := _VISIBILITY.findall(value):
+                unseen = stated[-1].lower() != "visible"
+    return gone, unseen
 
 
 class _Layout:
     def __init__(self) -> None:
         self.flow = _Flow()
-        self.stack = [_Element("html", False, "")]
+        self.stack = [_Element("html", False, False, "")]
         self.open_tags = {"html": 1}
 
     def text(self, text: str) -> None:
@@ -176,7 +206,8 @@ class _Layout:
             if not top.hidden and tag in ("br", "hr"):
                 self.flow.block(tag == "hr")
             return
-        element = _Element(tag, top.hidden or tag in _NEVER_SHOWN or _hides(attributes), self.flow.prefix)
+        gone, unseen = _hides(attributes)
+        element = _Element(tag, top.gone or gone or tag in _NEVER_SHOWN, top.unseen if unseen is None else unseen, self.flow.prefix)
         if not element.hidden:
             if tag in _BLOCKS:
                 nested = tag in ("ul", "ol") and self.open_tags.get("li")
@@ -190,10 +221,14 @@ class _Layout:
             elif tag == "table":
                 element.rows = []
             elif tag == "tr" and (table := self._table()):
-                table.rows.append([])
+                table.add_row()
+            elif tag == "option":
+                self.flow.add(" ")
             elif tag in _CELLS and self._table():
                 columns = _COLUMNS.search(attributes)
                 element.columns = int(columns[1]) if columns else 1
+                rows = _ROWS.search(attributes)
+                element.deep = int(rows[1]) if rows else 1
                 element.outer, self.flow = self.flow, _Flow()
         self.stack.append(element)
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
@@ -243,7 +278,9 @@ class _Layout:
         if element.outer is not None:
             cell, self.flow = self.flow.text(), element.outer
             table = self._table()
-            table.rows[-1:] = [(table.rows[-1] if table.rows else []) + [cell] + [""] * (element.columns - 1)]
+            if not table.rows:
+                table.add_row()
+            table.add_cell(cell, element.columns, element.deep)
         elif tag == "pre" and self.flow.words:
             self._end_preformatted()
         elif element.rows:
