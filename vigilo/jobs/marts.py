@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
-from vigilo.operators import curate, marts, slim
+from vigilo.operators import bitmaps, curate, marts, slim
 from vigilo.operators.measures import rank_rows
 from vigilo.plans import loading
-from vigilo.session import work_folder
+from vigilo.session import share, work_folder
 from vigilo.sources import store
 from vigilo.sources.raw import REPORT_TABLES
 from vigilo.sources.tables import ReportData
@@ -251,3 +251,10 @@ def posting_slices(spark: SparkSession, data_dir: str, buckets: int = 64) -> Dat
     """Every posting index in id-hash slices, for keys that hold a large share of all cases."""
     data = ReportData(spark, data_dir)
     return marts.posting_slices(data.demo_slim, data.drug_slim, data.reac_slim, buckets)
+
+
+def posting_bitmaps(spark: SparkSession, data_dir: str, least_cases: int = bitmaps.LEAST_CASES) -> DataFrame:
+    """All posting indexes of frequent keys as bitmaps, which intersect without joining ids."""
+    data = ReportData(spark, data_dir)
+    demo = share(data.demo_slim)
+    return bitmaps.posting_bitmaps(bitmaps.number_cases(demo), demo, share(data.drug_slim), share(data.reac_slim), least_cases)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.operators import duplicates, evidence, marts, signals
+from vigilo.operators.term_clusters import term_clusters
 from vigilo.sources.tables import ReportData, report_data
 
 
@@ -82,6 +83,12 @@ def standard_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.standard_names(report_data(spark, data_dir).drug_slim)
 
 
+def reaction_term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reaction terms of similar meaning, so that a search for one also finds the others."""
+    data = report_data(spark, data_dir)
+    return term_clusters(data.drug_slim, data.reac_slim)
+
+
 def signal_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged signal in plain language, with the cases behind it."""
     data = report_data(spark, data_dir)
