@@ -13,6 +13,7 @@ from tests.hand_tables import raw_tables
 from vigilo.jobs import reports, search
 from vigilo.operators import evidence
 from vigilo.operators.ranking import number_rows
+from vigilo.sources import store
 from vigilo.sources.tables import ReportData
 
 # Current cases: 110 (2024Q2, ALPHA and BETA), 21 (2024Q1, BETA and ALPHA), 31 (2024Q2, ALPHA), 41 (no drug).
@@ -89,11 +90,22 @@ def rows_of(df):
 
 
 def test_answers_per_reaction_search(spark, folder):
-    assert rows_of(search.reaction_kpis(spark, folder)) == [(3, 1, 2, 1, 1, 0, 1, 50.0, 50.0), (6, 1, 1, 1, 1, 0, 1, 100.0, 100.0)]
-    assert rows_of(search.reaction_top_drugs(spark, folder)) == [(3, 1, "ALPHA", 2), (3, 2, "BETA", 1), (6, 1, "BETA", 1)]
-    assert rows_of(search.reaction_outcomes(spark, folder)) == [
-        (3, "DE", "Death", 1), (3, "HO", "Hospitalization", 1), (6, "DE", "Death", 1)]
-    assert rows_of(search.reaction_trend(spark, folder)) == [(3, "2024Q2", 2), (6, "2024Q2", 1)]
+    answers = search.ReactionAnswers(search.SearchContext(spark, folder))
+    assert rows_of(answers.kpis()) == [(3, 1, 2, 1, 1, 0, 1, 50.0, 50.0), (6, 1, 1, 1, 1, 0, 1, 100.0, 100.0)]
+    assert rows_of(answers.top_drugs()) == [(3, 1, "ALPHA", 2), (3, 2, "BETA", 1), (6, 1, "BETA", 1)]
+    assert rows_of(answers.outcomes()) == [(3, "DE", "Death", 1), (3, "HO", "Hospitalization", 1), (6, "DE", "Death", 1)]
+    assert rows_of(answers.trend()) == [(3, "2024Q2", 2), (6, "2024Q2", 1)]
+
+
+def test_published_pages_are_stored_once(spark, folder, scratch):
+    for _ in range(2):
+        pages = reports.publish_search_pages(spark, folder, scratch, pages=("manufacturer", "reaction"))
+    stored = store.read_latest(spark, f"{scratch}/search_pages").collect()
+    assert len(stored) == pages.count() == len({(r["page"], r["request_id"], r["panel"], r["rank"]) for r in stored})
+    found = {(r["page"], r["panel"], r["rank"]): (r["key"], r["value"], r["detail"]) for r in stored if r["request_id"] in (2, 3)}
+    assert found["reaction", "kpi", 2] == ("cases", 2.0, []) and found["reaction", "drugs", 1] == ("ALPHA", 2.0, [])
+    assert found["reaction", "outcomes", 1] == ("DE", 1.0, ["Death"]) and found["reaction", "trend", 1] == ("2024Q2", 2.0, [])
+    assert found["manufacturer", "quarterly_trend", 2] == ("2024Q2", 1.0, [])
 
 
 def test_display_names(spark, folder):

@@ -269,48 +269,55 @@ def case_listing_page(spark: SparkSession, data_dir: str, page_size: int = 100)
     return ls.page_listings(request_cohorts(ctx), roles, ctx.data, page_size)
 
 
+class ReactionAnswers:
+    """The answers to every reaction search; terms and cohorts are found once for all of them."""
+
+    def __init__(self, ctx: SearchContext):
+        self.ctx, self.terms = ctx, ctx.reaction_terms()
+        self.cohort = share(co.batch_cohort_by_reaction(ctx.data.reac_slim, ctx.data.drug_slim, self.terms, ctx.requests))
+
+    def kpis(self) -> DataFrame:
+        n_terms = self.terms.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_terms"))
+        out = n_terms.join(ms.outcome_kpis(self.cohort, self.ctx.data.outc_slim, by=["request_id"]), "request_id", "left")
+        counts = ("cases", "deaths", "hospitalisations", "life_threatening", "serious")
+        return out.select("request_id", F.col("n_terms").cast("bigint").alias("n_terms"),
+                          *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in counts],
+                          *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("death_pct", "serious_pct")])
+
+    def top_drugs(self, cap: int = 10) -> DataFrame:
+        requests = self.ctx.requests
+        rows = (self.ctx.data.drug_slim.select("primaryid", "role_cod", "drugname").distinct().join(self.cohort, "primaryid")
+                .join(co.requests_frame(requests), "request_id").where(flt.request_role_ok()))
+        counted = ms.count_cases(rows.where(tx.not_blank("drugname")), ["drugname"], ["request_id"]).join(
+            requests.select("request_id", F.least(F.col("top_n"), F.lit(cap)).alias("lim")), "request_id")
+        top = ms.rank_rows(counted, [F.desc("n_cases"), F.asc("drugname")], F.col("lim"), ["request_id"], "rank")
+        return top.select("request_id", F.col("rank").cast("int").alias("rank"), "drugname", "n_cases")
+
+    def outcomes(self) -> DataFrame:
+        rows = self.ctx.data.outc_slim.select("primaryid", "outc_cod").where(tx.not_blank("outc_cod")).join(self.cohort, "primaryid")
+        counted = ms.count_cases(rows, ["outc_cod"], ["request_id"]).join(self.ctx.requests.select("request_id", "top_n"), "request_id")
+        top = ms.rank_rows(counted, [F.desc("n_cases"), F.asc("outc_cod")], F.col("top_n"), ["request_id"])
+        return top.select("request_id", "outc_cod", tx.outcome_label("outc_cod").alias("label"), "n_cases")
+
+    def trend(self) -> DataFrame:
+        return ms.cohort_trend(self.cohort, self.ctx.data.case_quarters, by=["request_id"])
+
+
 def reaction_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reaction search: number of selected terms and its cohort's outcome numbers."""
-    ctx = SearchContext(spark, data_dir)
-    terms = ctx.reaction_terms()
-    n_terms = terms.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_terms"))
-    cohort = co.batch_cohort_by_reaction(ctx.data.reac_slim, ctx.data.drug_slim, terms, ctx.requests)
-    kpi = ms.outcome_kpis(cohort, ctx.data.outc_slim, by=["request_id"])
-    out = n_terms.join(kpi, "request_id", "left")
-    z = F.lit(0).cast("bigint")
-    return out.select(
-        "request_id", F.col("n_terms").cast("bigint").alias("n_terms"),
-        *[F.coalesce(F.col(c), z).alias(c) for c in ("cases", "deaths", "hospitalisations", "life_threatening",
-                                                     "serious")],
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("death_pct", "serious_pct")])
+    return ReactionAnswers(SearchContext(spark, data_dir)).kpis()
 
 
 def reaction_top_drugs(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
     """Per reaction search: drugs most often reported in its cases, at most min(top_n, 10)."""
-    ctx = SearchContext(spark, data_dir)
-    cohort = ctx.reaction_cohorts()
-    req = co.requests_frame(ctx.requests).join(ctx.requests.select("request_id", "top_n"), "request_id")
-    rows = (ctx.data.drug_slim.select("primaryid", "role_cod", "drugname").distinct().join(cohort, "primaryid")
-            .join(req, "request_id").where(flt.request_role_ok()))
-    counted = ms.count_cases(rows.where(tx.not_blank("drugname")), ["drugname"], ["request_id"]).join(
-        ctx.requests.select("request_id", F.least(F.col("top_n"), F.lit(cap)).alias("lim")), "request_id")
-    return ms.rank_rows(counted, [F.desc("n_cases"), F.asc("drugname")], F.col("lim"), ["request_id"], "rank").select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "drugname", "n_cases")
+    return ReactionAnswers(SearchContext(spark, data_dir)).top_drugs(cap)
 
 
 def reaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reaction search: outcome distribution of its cases with readable labels."""
-    ctx = SearchContext(spark, data_dir)
-    cohort = ctx.reaction_cohorts()
-    rows = ctx.data.outc_slim.select("primaryid", "outc_cod").where(tx.not_blank("outc_cod")).join(cohort, "primaryid")
-    counted = ms.count_cases(rows, ["outc_cod"], ["request_id"]).join(
-        ctx.requests.select("request_id", "top_n"), "request_id")
-    top = ms.rank_rows(counted, [F.desc("n_cases"), F.asc("outc_cod")], F.col("top_n"), ["request_id"])
-    return top.select("request_id", "outc_cod", tx.outcome_label("outc_cod").alias("label"), "n_cases")
+    return ReactionAnswers(SearchContext(spark, data_dir)).outcomes()
 
 
 def reaction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reaction search: its cases per valid quarter."""
-    ctx = SearchContext(spark, data_dir)
-    return ms.cohort_trend(ctx.reaction_cohorts(), ctx.data.case_quarters, by=["request_id"])
-
+    return ReactionAnswers(SearchContext(spark, data_dir)).trend()
