@@ -28,7 +28,7 @@ DEPTH = 3
 # The training texts of a language are counted in so many groups.
 _COUNT_GROUPS = 8
 #: Texts are scored in pieces of so many bytes.
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 UNDETERMINED = "und"
 

@@ -22,7 +22,7 @@ PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 SHINGLE_BITS = np.uint64(48)
 SHINGLE_MASK = np.uint64((1 << 48) - 1)
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
