@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from vigilo.operators import bitmaps, cohorts, term_clusters
+from vigilo.operators import bitmaps, cohorts, evidence, term_clusters
 from vigilo.session import share
 from vigilo.sources.tables import ReportData
 
@@ -36,3 +36,13 @@ def test_planted_synonyms_fall_together(spark):
     assert {frozenset(t for t in found if found[t] == c) for c in found.values()} == {
         frozenset(groups["rash"]), frozenset(groups["fever"]), frozenset({"odd one"}), frozenset({"rare"})}
     assert found == {r["pt_norm"]: r["cluster"] for r in term_clusters.term_clusters(drug.repartition(3), reac).collect()}
+
+
+def test_drugs_are_compared_with_their_class(spark):
+    # Made up: drug a has cases 1-4, b has 4-6 in the same class, c has a class of its own.
+    members = spark.createDataFrame([("X", "a"), ("X", "b"), ("Y", "c")], "class_name string, drug string")
+    drug = spark.createDataFrame([(str(i), n, r) for n, ids, r in (("a", (1, 2, 3, 4), "PS"), ("b", (4, 5, 6), "PS"), ("c", (7, 8, 9), "PS"),
+                                                                   ("a", (5,), "SS")) for i in ids], "primaryid string, drugname_norm string, role_cod string")
+    reac = spark.createDataFrame([(str(i), "rash") for i in (1, 2, 4, 5, 7, 8, 9, 9)], "primaryid string, pt_norm string")
+    found = {r["drug"]: tuple(r)[3:] for r in evidence.class_comparison(members, drug, reac).collect()}
+    assert found == {"a": (4, 3, 0.75, 2, 0.5, 1.5), "c": (3, 3, 1.0, 0, None, None)}

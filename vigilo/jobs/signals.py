@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.operators import duplicates, evidence, marts, signals
+from vigilo.functions import text as tx
+from vigilo.operators import duplicates, enrichment, evidence, marts, signals
 from vigilo.operators.term_clusters import term_clusters
 from vigilo.sources.tables import ReportData, report_data
 
@@ -89,6 +90,16 @@ def reaction_term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_clusters(data.drug_slim, data.reac_slim)
 
 
+def class_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each drug's cases report a reaction, against the other drugs of its class."""
+    data = report_data(spark, data_dir)
+    payloads = data.table("api_payloads")
+    classes = enrichment.drug_classes(payloads).where(tx.not_blank("class_name")).select(F.col("query").alias("rxcui"), "class_name")
+    members = (enrichment.drug_concepts(payloads).select(tx.query_key("query").alias("drug"), "rxcui").join(classes, "rxcui")
+               .select("class_name", "drug").distinct())
+    return evidence.class_comparison(members, data.drug_slim, data.reac_slim)
+
+
 def signal_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged signal in plain language, with the cases behind it."""
     data = report_data(spark, data_dir)

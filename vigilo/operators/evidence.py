@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilo.functions import text as tx
 from vigilo.operators import curate
+from vigilo.session import share
 
 #: Days that a manufacturer has to send an expedited report.
 EXPEDITED_DAYS = 15
@@ -124,6 +125,32 @@ def standard_names(drug_slim: DataFrame) -> DataFrame:
     return names.join(totals, "standard_name").select("drugname_norm", "standard_name", "n_cases", "standard_cases")
 
 
+def class_comparison(members: DataFrame, drug_slim: DataFrame, reac_slim: DataFrame, least: int = 3) -> DataFrame:
+    """How often each drug's cases report a reaction, against the other drugs of its class.
+
+    ``members`` holds (class_name, drug); cases are those with the drug as primary suspect. A
+    drug's peers are the cases of its class that are not its own, so their numbers are those of the
+    class less those of the drug, and no two drugs have to be compared. One row per class,
+    drug and reaction with at least ``least`` cases.
+    """
+    named = drug_slim.where("role_cod = 'PS'").select("primaryid", F.col("drugname_norm").alias("drug")).distinct()
+    cases = share(members.join(named, "drug"))
+    terms = reac_slim.where(F.col("pt_norm") != "").select("primaryid", "pt_norm").distinct()
+    reported = share(cases.join(terms, "primaryid"))
+
+    def count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_distinct("primaryid").alias(name))
+
+    both = (count(reported, ["class_name", "drug", "pt_norm"], "n_cases").where(F.col("n_cases") >= least)
+            .join(count(cases, ["class_name", "drug"], "drug_cases"), ["class_name", "drug"])
+            .join(count(cases, ["class_name"], "class_cases"), "class_name")
+            .join(count(reported, ["class_name", "pt_norm"], "class_n"), ["class_name", "pt_norm"]))
+    found = both.withColumns({"rate": F.col("n_cases") / F.col("drug_cases"), "peer_cases": F.col("class_cases") - F.col("drug_cases")})
+    found = found.withColumn("peer_rate", F.try_divide(F.col("class_n") - F.col("n_cases"), F.col("peer_cases")))
+    return found.select("class_name", "drug", "pt_norm", "drug_cases", "n_cases", "rate", "peer_cases", "peer_rate",
+                        F.try_divide("rate", "peer_rate").alias("ratio"))
+
+
 def signal_summaries(signals: DataFrame, demo_slim: DataFrame, drug_slim: DataFrame, reac_slim: DataFrame,
                      outc_slim: DataFrame) -> DataFrame:
     """The cases behind every flagged signal, in numbers and in a sentence or two.
