@@ -76,8 +76,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the text is read. A null text, a text without any letter, or a model without languages
     gives ``und`` and 0. Only the column ``text`` is read; texts are scored whole.
     """
+    # Declared non-deterministic so that a filter on the result doesn't score every text again.
     guess = F.arrow_udf(_scorer(docs.sparkSession.sparkContext.broadcast(model)),
-                        "struct<lang: string, score: double>")
+                        "struct<lang: string, score: double>").asNondeterministic()
     known = has_letter() & F.lit(bool(model.languages))
     packed = docs.select(F.struct("*").alias("doc"), known.alias("known"), guess("text").alias("guess"))
     return packed.select(
