@@ -25,6 +25,12 @@ def test_raw_scans_read_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<primaryid:string,drugname:string>" in text
 
 
+def test_current_cases_are_picked_without_a_join(spark, tiny):
+    """Whole demo rows are shuffled once, however many cases there are."""
+    text = plan_text(ReportData(spark, tiny).current_demo)
+    assert "Join" not in text and text.count("hashpartitioning(caseid") == 1
+
+
 def test_quarter_filter_prunes_stored_partitions(spark, tiny, scratch):
     mart_build.build(spark, ReportData(spark, tiny), scratch, names=("reac_slim",))
     stored = mart_build.MartData(spark, scratch).reac_slim
