@@ -156,11 +156,14 @@ def _with_one(features: np.ndarray) -> np.ndarray:
 def _estimate_prior(good: np.ndarray, web: np.ndarray, steps: int = 200) -> float:
     """Share of good texts among unlabelled ones.
 
-    A classifier of one against the other learns from half of each. Where its scores are
+    A classifier of one against the other learns from half of each, drawn at random since rows may
+    alternate in kind. Where its scores are
     highest, unlabelled texts are good ones only, so there they are rarer than trusted ones by
     the share sought. The bound on the chance error keeps thresholds with few texts out.
     """
-    (learn_good, test_good), (learn_web, test_web) = [(x[::2], x[1::2]) for x in (good, web)]
+    draw = np.random.default_rng(0)
+    halves = [np.array_split(draw.permutation(len(x)), 2) for x in (good, web)]
+    (learn_good, test_good), (learn_web, test_web) = [(x[a], x[b]) for x, (a, b) in zip((good, web), halves)]
     if not len(test_good) or not len(test_web):
         return 0.5
     model = _Steps(learn_good.shape[1])
