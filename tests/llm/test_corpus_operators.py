@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vigilo.llm import curriculum, line_templates, set_join, sketches, virtual_slots
 from vigilo.llm.components import connected_components
+from vigilo.llm.words import Words
 
 
 def _brute_force_classes(rows, size, percent):
@@ -49,6 +51,25 @@ def test_large_families_are_cut_without_losing_links(spark, monkeypatch, near_co
     assert sorted(map(tuple, found), key=str) == _brute_force_classes(rows, 1, 90)
 
 
+def test_a_common_phrase_makes_no_candidates():
+    rng = np.random.default_rng(3)
+    texts = [np.sort(np.append(rng.integers(1, 1 << 48, 199, dtype=np.uint64), np.uint64(1 << 40))) for _ in range(400)]
+    sets = Words(np.repeat(np.arange(400), 200), np.concatenate(texts))
+    signature, _ = set_join._signatures(sets, 80)
+    assert len(np.unique(signature)) == len(signature)
+
+
+def test_sets_with_all_allowed_differences_meet():
+    rng = np.random.default_rng(4)
+    for size in [1, 4, 5, 9, 10, 40, 41, 300]:
+        for _ in range(30):
+            whole = np.unique(rng.integers(0, 1 << 48, size, dtype=np.uint64))
+            part = np.sort(rng.permutation(whole)[: -(-size * 80 // 100)])
+            signature, seats = set_join._signatures(Words(np.repeat([0, 1], [len(whole), len(part)]), np.concatenate([whole, part])), 80)
+            _, _, links = set_join._stars(signature, seats)
+            assert len(links) or len(part) == size
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h i j"
     rows = [(3, text, 1), (2, text.upper(), 2), (2, text.upper(), 2), (2, "something else entirely here now", 3),

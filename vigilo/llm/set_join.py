@@ -237,8 +237,10 @@ def _seats(count: np.ndarray, ids: np.ndarray, percent: int) -> list[tuple[np.nd
 
 
 def _signatures(sets: Words, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signature and seat of every part of every set.
+    """Signature and seat of the fullest parts of every set, one more than it may have differences.
 
+    Parts that differ are too few to push out the fullest part that two sets have in common, so
+    they still meet. Parts with a single shingle would bring together all texts with a common phrase.
     Parts without shingles don't count; where too few others remain, the set is cut again by
     another hash.
     """
@@ -259,7 +261,7 @@ def _parts(elements: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
     value = elements[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[owner]]
     if attempt == 8:  # each shingle is a part: always more parts than differences
         return [(mix(value + differences[owner].astype(np.uint64)), ids[owner])]
-    parts = np.where(differences == 0, 1, differences + differences // 16 + 2).astype(np.uint64)
+    parts = np.where(differences == 0, 1, differences + differences // 4 + 2).astype(np.uint64)
     place = (mix(value + np.uint64(attempt)) >> np.uint64(32)) if attempt else value >> np.uint64(16)
     key = (owner.astype(np.uint64) << np.uint64(32)) | (place * parts[owner] >> np.uint64(32))
     weight = mix(value)
@@ -269,8 +271,14 @@ def _parts(elements: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
     begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     holder = (key[begins] >> np.uint64(32)).astype(np.int64)
     signature = mix(np.add.reduceat(weight, begins) + differences[holder].astype(np.uint64))
-    found = [(signature, ids[holder])]
-    few = np.bincount(holder, minlength=len(first)) <= differences
+    held = np.bincount(holder, minlength=len(first))
+    few = held <= differences
+    fullness = np.minimum(np.diff(begins, append=len(key)), 255).astype(np.uint64)
+    order = np.argsort((holder.astype(np.uint64) << np.uint64(40)) | ((np.uint64(255) - fullness) << np.uint64(32))
+                       | (signature >> np.uint64(32)))
+    place = np.arange(len(order)) - (np.cumsum(held) - held)[holder]  # parts are ordered by holder before and after
+    kept = order[place <= differences[holder]]
+    found = [(signature[kept], ids[holder[kept]])]
     return found + _parts(elements, first[few], count[few], ids[few], differences[few], attempt + 1)
 
 
