@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigilo.llm import curriculum, line_templates, set_join, sketches, virtual_slots
+from vigilo.llm import curriculum, line_templates, set_join, sketches, tables, virtual_slots
 from vigilo.llm.components import connected_components
 from vigilo.llm.words import Words
 
@@ -37,8 +37,9 @@ def test_classes_equal_brute_force(spark, request, folder, size, percent):
     assert sorted(map(tuple, found), key=str) == _brute_force_classes(rows, size, percent)
 
 
-@pytest.mark.parametrize("near_copies", [2, 14])
-def test_large_families_are_cut_without_losing_links(spark, monkeypatch, near_copies):
+@pytest.mark.parametrize("near_copies, broadcast_rows", [(2, 500_000), (14, 500_000), (14, 0)])
+def test_large_families_are_cut_without_losing_links(spark, monkeypatch, near_copies, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     # Made-up near copies: each differs from the next in one word of forty, a chain if there are many.
     monkeypatch.setattr(set_join, "BLOCK_SHINGLES", 120)
     words = [f"w{i}" for i in range(40)]
@@ -70,7 +71,9 @@ def test_sets_with_all_allowed_differences_meet():
             assert len(links) or len(part) == size
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 500_000])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     text = "a b c d e f g h i j"
     rows = [(3, text, 1), (2, text.upper(), 2), (2, text.upper(), 2), (2, "something else entirely here now", 3),
             (None, None, 4), (5, None, 5), (5, "", 6), (None, text, 7)]

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.llm.components import connected_components
-from vigilo.llm.tables import counted
+from vigilo.llm.tables import likely_matches
 from vigilo.llm.words import Words, hash_words, mix, shingle_sets, text_slices
 from vigilo.session import share
 
@@ -75,13 +75,15 @@ def keep_one_per_class(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     marked = (rows.withColumn("key", order)
               .join(rows.groupBy("component").agg(F.min(order).alias("first")), "component")
               .select("doc_id", "text_key", (F.col("key") == F.col("first")).alias("stays"), "count"))
-    changes = counted(marked.where("NOT stays OR count > 1").select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "stays"))
-    packed = docs.select(F.struct("*").alias("doc"))
-    found = packed.join(changes, (F.xxhash64("doc.text") == F.col("key"))
-                        & F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
+    changes = marked.where("NOT stays OR count > 1").select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "stays")
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    packed, changes = likely_matches(packed, "text_key", changes, "key")
+    found = packed.where("likely").join(changes, (F.col("text_key") == F.col("key"))
+                                        & F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
     repeated = found.where("stays").dropDuplicates(["id", "key"])
-    return found.where("stays IS NULL").select("doc.*").union(repeated.select("doc.*"))
+    staying = packed.where("NOT likely").select("doc.*").union(found.where("stays IS NULL").select("doc.*"))
+    return staying.union(repeated.select("doc.*"))
 
 
 def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -128,8 +130,9 @@ def _components_of_sets(texts: DataFrame, sets: DataFrame, size: int, percent: i
 def _elements(texts: DataFrame, holders: DataFrame, size: int, *more: str) -> DataFrame:
     """``set_id, elements`` of the documents in ``holders``, with its columns ``more`` ("name type")."""
     names = [column.partition(" ")[0] for column in more]
-    wanted = counted(holders.select(F.col("holder.text_key").alias("key"), F.col("holder.doc_id").alias("id"), *names))
-    return (texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
+    wanted = holders.select(F.col("holder.text_key").alias("key"), F.col("holder.doc_id").alias("id"), *names)
+    texts, wanted = likely_matches(texts, "text_key", wanted, "key")
+    return (texts.where("likely").join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
             .select("text", *names).mapInArrow(_packed(size), ", ".join(["set_id long", "elements binary", *more])))
 
 
