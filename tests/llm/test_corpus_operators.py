@@ -195,3 +195,22 @@ def test_short_lines_vary_in_one_token_if_many_documents_have_them(spark):
     dropped = {r["doc_id"]: r["n_dropped"] for r in line_templates.drop_recurring_lines(docs).collect()}
     assert dropped == {i: int(i > 0) for i in range(10)}
     assert all(r["n_dropped"] == 0 for r in line_templates.drop_recurring_lines(docs.where("doc_id < 9")).collect())
+
+
+def test_passages_unlike_all_others_are_not_compared(spark):
+    rows = [(1, "the old mill by the river was sold in 1901"), (2, "the old mill by a river was sold in 1950"),
+            (3, "nobody else ever wrote such a line as this one"), (4, "a short line here"), (5, "a short line there")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_key", F.xxhash64("text"))
+    for short_documents, kept in ((10, [1, 2]), (2, [1, 2, 4, 5])):
+        found = line_templates._passages(docs, 3, 8, short_documents).collect()
+        assert sorted(r["doc_id"] for r in found) == kept
+
+
+def test_recurring_lines_go_from_tables_too_large_for_a_broadcast(spark, monkeypatch):
+    line = "all rights reserved by the owners of this site since 1999"
+    rows = [(1, line), (2, f"my own\n{line}"), (2, f"my own\n{line}"), (3, "nothing else has this line"), (None, line), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    found = [(r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, line, 1, 0), (2, "my own", 2, 1), (2, "my own", 2, 1), (3, rows[3][1], 1, 0), (None, "", 1, 1), (4, None, 0, 0)], key=str)

@@ -9,9 +9,13 @@ remaining tokens. A passage therefore has one template for each stretch that may
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilo.llm.tables import likely_matches
+
 #: Leading tokens that lead to a leaf, and stretches of the rest of which one may vary.
 LEADING = 3
 FIELDS = 3
@@ -33,29 +37,20 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
     document and are treated alike.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = (rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "text_key", "line_no", "line", _sentences(F.col("line")).alias("sentences")))
-    # Passage 0 is the line; its sentences follow if there are several.
-    several = F.size("sentences") > 1
-    passages = lines.select(
-        "doc_id", "text_key", "line_no", F.size("sentences").alias("n_sentences"),
-        F.posexplode(F.when(several, F.concat(F.array("line"), "sentences")).otherwise(F.array("line")))
-        .alias("passage", "words"))
-    parsed = (passages.select("doc_id", "text_key", _place(F.col("line_no"), F.col("passage")).alias("place"), "n_sentences",
-                              _tokens(F.col("words")).alias("tokens"))
-              .where(F.size("tokens") >= least_tokens)
-              .select("doc_id", "text_key", "place", "n_sentences", (F.size("tokens") >= long_tokens).alias("long"),
-                      F.explode(_templates(F.col("tokens"), least_tokens, long_tokens)).alias("template")))
-
-    at = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "place")
-    recurring = (parsed.groupBy("template", "long", "doc_id", "text_key").agg(F.min("place").alias("place"))
-                 .groupBy("template", "long").agg(F.count("*").alias("documents"), F.min(at).alias("first"))
-                 .where(F.col("documents") >= F.when(F.col("long"), 2).otherwise(short_documents))
-                 .select("template", "first"))
+    parsed = _passages(rows, least_tokens, long_tokens, short_documents).select(
+        "leaf", "doc_id", "text_key", "place", "n_sentences", "long", F.explode("templates").alias("template"))
+
+    # A template has a single leaf, so its passages are together already.
+    document = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_key")]
+    template = Window.partitionBy("leaf", "template")
+    counted = (parsed.withColumn("passage_no", F.rank().over(template.orderBy(*document, "place")))
+               .withColumn("document_no", F.dense_rank().over(template.orderBy(*document)))
+               .withColumn("documents", F.max("document_no").over(template)))
+    recurring = counted.where(F.col("documents") >= F.when(F.col("long"), 2).otherwise(short_documents))
     is_line = _passage_of(F.col("place")) == 0
     of_line = F.sequence(F.col("place") + 1, F.col("place") + F.col("n_sentences"))
-    again = at != F.col("first")
-    dropped = (parsed.join(recurring, "template").where(again | ~is_line)
+    again = F.col("passage_no") > 1
+    dropped = (recurring.where(again | ~is_line)
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
                .agg(F.flatten(F.collect_set(F.when(again & is_line, of_line))).alias("in_lines"),
                     F.collect_set(F.when(again & ~is_line, F.col("place"))).alias("alone"),
@@ -63,7 +58,10 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
                .select("id", "key", F.array_union("alone", F.array_except("in_lines", "firsts")).alias("places"))
                .where(F.size("places") > 0))
 
-    found = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    rows, dropped = likely_matches(rows, "text_key", dropped, "key")
+    found = rows.where("likely").join(
+        dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    found = found.unionByName(rows.where("NOT likely"), allowMissingColumns=True)
     lines = F.split("text", "\n")
     cut = found.select("doc_id", "text", "places", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                        F.when(F.col("places").isNotNull(), F.transform(lines, _sentences)).alias("sentences"))
@@ -74,6 +72,32 @@ def drop_recurring_lines(docs: DataFrame, least_tokens: int = 3, long_tokens: in
                            F.col("n_lines") - F.size(F.array_distinct(F.transform("left", _line_of)))).alias("n_dropped"))
 
 
+def _passages(rows: DataFrame, least_tokens: int, long_tokens: int, short_documents: int) -> DataFrame:
+    """``(doc_id, text_key, place, n_sentences, long, leaf, templates)`` of the passages that may recur.
+
+    All passages of a template share a leaf, so those whose leaf has too few passages are left out
+    before their templates are counted. A short passage stands at two leaves, one for each half of
+    its tokens, with the templates that keep that half.
+    """
+    # Words are compared by their hashes. A line has the words of its sentences.
+    lines = (rows.select("doc_id", "text_key", F.regexp_replace("text", "[0-9]+", "#").alias("text"))
+             .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select("doc_id", "text_key", "line_no", F.transform(_sentences(F.col("line")), _tokens).alias("sentences")))
+    # Passage 0 is the line; its sentences follow if there are several.
+    line = F.array(F.flatten("sentences"))
+    passages = lines.select(
+        "doc_id", "text_key", "line_no", F.size("sentences").alias("n_sentences"),
+        F.posexplode(F.when(F.size("sentences") > 1, F.concat(line, "sentences")).otherwise(line)).alias("passage", "tokens"))
+    passages = passages.withColumn("long", F.size("tokens") >= long_tokens).withColumn(
+        "stretches", F.when(F.col("long"), _stretches(F.col("tokens"))))
+    at_leaves = passages.select(
+        "doc_id", "text_key", _place(F.col("line_no"), F.col("passage")).alias("place"), "n_sentences", "long",
+        F.inline(_leaves(F.col("tokens"), F.col("stretches"), least_tokens, long_tokens)))
+    alike = F.count("*").over(Window.partitionBy("leaf"))
+    return (at_leaves.withColumn("alike", alike)
+            .where(F.col("alike") >= F.when(F.col("long"), 2).otherwise(short_documents)).drop("alike"))
+
+
 def _place(line: Column, passage: Column) -> Column:
     """Line and passage as one number, in reading order."""
     return F.shiftleft(line.cast("long"), 32) + passage
@@ -104,26 +128,40 @@ def _sentences(line: Column) -> Column:
     return F.split(line, "\n")
 
 
-def _tokens(line: Column) -> Column:
-    """What runs of whitespace separate, with numbers generalised."""
-    blanks = F.translate(F.regexp_replace(line, "[0-9]+", "#"), "\t\v\f\r", "    ")
-    return F.array_remove(F.split(blanks, " "), "")
+def _tokens(text: Column) -> Column:
+    """Hashes of what runs of whitespace separate."""
+    rare = "\t\v\f\r"
+    has_rare = reduce(Column.__or__, [text.contains(blank) for blank in rare])
+    blanks = F.when(has_rare, F.translate(text, rare, " " * len(rare))).otherwise(text)
+    return F.transform(F.array_remove(F.split(blanks, " "), ""), lambda word: F.xxhash64(word))
+
 
+def _stretches(tokens: Column) -> Column:
+    """Hashes of the stretches behind the leading tokens."""
+    def border(field: int) -> Column:
+        return LEADING + F.floor((F.size(tokens) - LEADING) * field / FIELDS).cast("int")
+
+    return F.array(*[F.xxhash64(F.slice(tokens, border(i) + 1, border(i + 1) - border(i))) for i in range(FIELDS)])
 
-def _templates(tokens: Column, least_tokens: int, long_tokens: int) -> Column:
-    """Hashes of a passage's templates: token count, and all tokens but for a field.
 
-    The field is a stretch behind the leading tokens, or any single token of a short passage.
+def _leaves(tokens: Column, stretches: Column, least_tokens: int, long_tokens: int) -> Column:
+    """The leaves of a passage, each with hashes of templates: all tokens but for a field.
+
+    The field is one of the ``stretches``, or any single token of a short passage.
     """
     n = F.size(tokens)
-    rest = n - LEADING
+    half = F.floor(n / 2).cast("int")
 
-    def without(field: int | Column, begin: Column, end: Column) -> Column:
-        return F.xxhash64(n, F.slice(tokens, 1, begin), F.lit(field), F.slice(tokens, end + 1, n))
+    def leaf(key: Column, templates: Column) -> Column:
+        return F.struct(key.alias("leaf"), templates.alias("templates"))
 
-    def border(field: int) -> Column:
-        return LEADING + F.floor(rest * field / FIELDS).cast("int")
+    def without_one(first: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda i: F.xxhash64(i, F.slice(tokens, 1, i), F.slice(tokens, i + 2, n)))
 
-    return (F.when(n >= long_tokens, F.array(*[without(i, border(i), border(i + 1)) for i in range(FIELDS)]))
-            .when(n > least_tokens, F.transform(F.sequence(F.lit(0), n - 1), lambda i: without(i, i, i + 1)))
-            .otherwise(F.array(F.xxhash64(n, tokens))))
+    others = [[stretches[j] for j in range(FIELDS) if j != i] for i in range(FIELDS)]
+    return (F.when(n >= long_tokens, F.array(leaf(F.xxhash64(n, F.slice(tokens, 1, LEADING)),
+                                                  F.array(*[F.xxhash64(F.lit(i), *rest) for i, rest in enumerate(others)]))))
+            .when(n > least_tokens, F.array(
+                leaf(F.xxhash64(n, F.lit(0), F.slice(tokens, 1, half)), without_one(half, n - 1)),
+                leaf(F.xxhash64(n, F.lit(1), F.slice(tokens, half + 1, n)), without_one(F.lit(0), half - 1))))
+            .when(n == least_tokens, F.array(leaf(F.xxhash64(n, tokens), F.array(F.lit(0).cast("long"))))))
