@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from vigilo.functions.similarity import token_set_score
+from vigilo.functions.similarity import Entries, token_set_score
 from vigilo.operators import matching as mt
 
 VOCAB = ["velnoxa", "velnoxatib", "velnoxa 10 mg tablet", "larsara", "larsamab", "rash", "rash pruritic",
@@ -78,6 +78,19 @@ def test_near_spellings_are_all_found(spark, threshold):
     assert got == want
 
 
+@pytest.mark.parametrize("longest", [3, 8, 40])
+def test_a_whole_block_is_scored_at_once(longest):
+    """The best entries of a block equal those of scoring every pair, also for texts over 64 characters."""
+    rnd = random.Random(longest)
+    words = ["".join(rnd.choice("abcdeé") for _ in range(rnd.randint(1, longest))) for _ in range(25)]
+    texts = [" ".join(rnd.choice(words) for _ in range(rnd.randint(1, 5))) for _ in range(230)]
+    vocab, block = sorted(set(texts[30:])), Entries(sorted(set(texts[30:])), sorted(set(texts[30:])))
+    for search in texts[:30]:
+        for k, floor in ((1, 0.0), (5, 0.0), (12, 60.0), (12, 86.0)):
+            scored = sorted((-token_set_score(search, entry), entry) for entry in vocab)
+            assert block.best(search, k, floor) == [(entry, -s) for s, entry in scored if -s >= floor][:k]
+
+
 def test_few_entries_are_met_per_search(spark):
     """Searches without a common token meet a small part of the vocabulary."""
     rnd = random.Random(5)

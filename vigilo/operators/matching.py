@@ -1,15 +1,13 @@
 """Name resolution as joins of a search table against a vocabulary table.
 
-Searches arrive as rows ``(request_id, q)``. Every matcher finds its candidate pairs with
-equi-joins, never a cross join:
+Searches arrive as rows ``(request_id, q)``:
 
 - containment (vocabulary entry contains q) joins on the rarest character 3-gram of q,
   which any containing entry must share, then checks ``contains`` exactly;
-- token-set similarity joins on shared tokens. Pairs with no common token that score over
-  ``GRAM_THRESHOLD`` also share one of their rarest character pairs, so they join on those;
-  below it, and for the best k without a threshold, they join on the entry lengths that can
-  still reach the needed score. All rules are exact, and exact bounds computed in the JVM
-  keep hopeless pairs away from the Python scorer.
+- token-set similarity compares blocks of searches with blocks of entries, one search with a
+  whole block at a time. Above ``MOST_COMPARED`` pairs a search with a threshold over
+  ``GRAM_THRESHOLD`` joins on shared tokens and on the rare character pairs that near texts
+  must share. Both ways are exact.
 """
 
 from __future__ import annotations
@@ -19,10 +17,15 @@ from pyspark.sql import functions as F
 
 from vigilo.functions import similarity as sim
 from vigilo.functions import text as tx
+from vigilo.session import share
 
 GRAM = 3
 # Token-disjoint texts that score more than this always share a run of two characters.
 GRAM_THRESHOLD = 80.0
+SEARCHES_PER_BLOCK = 200
+ENTRIES_PER_BLOCK = 8192
+#: Pairs of a search and an entry that are compared in blocks, at some 100 to 200 ns each.
+MOST_COMPARED = 100_000_000_000
 
 
 def _grams(c: Column, n: int) -> Column:
@@ -94,15 +97,12 @@ def _bound_columns(q: str, term: str) -> list[Column]:
 
 
 def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term: str = "term",
-                      threshold: float | None = None, k: int | None = None) -> DataFrame:
-    """(q, term, score) for every pair that can score ``threshold`` or reach the top ``k``.
-
-    Candidates are pairs sharing a token plus token-disjoint pairs whose lengths allow the
-    needed score (a token-disjoint pair scores at most 200 * min(len) / (len_a + len_b)).
-    Exact bounds computed in the JVM then drop pairs that cannot reach the threshold (or,
-    for top-k, the k-th best guaranteed score of their search) before the remaining pairs
-    are scored in Python. A search with fewer than k token-sharing pairs considers every
-    entry its bounds allow.
+                      threshold: float = 86.0) -> DataFrame:
+    """(q, term, score) for every pair that scores ``threshold`` or more, which is over ``GRAM_THRESHOLD``.
+
+    Candidates are pairs sharing a token plus token-disjoint pairs that share a rare character
+    pair. Exact bounds computed in the JVM then drop pairs that cannot reach the threshold
+    before the remaining pairs are scored in Python.
     """
     qp = queries.select(q).where(F.length(F.col(q)) > 0).distinct().select(q, *_profile(F.col(q), "q"))
     vp = vocab.select(term).where(F.col(term).isNotNull()).distinct().select(term, *_profile(F.col(term), "t"))
@@ -110,39 +110,9 @@ def scored_candidates(queries: DataFrame, vocab: DataFrame, q: str = "q", term:
     vt = vp.select(term, F.explode("tt").alias("tok"))
     shared_keys = qt.join(vt, "tok").select(q, term).distinct()
     shared = shared_keys.join(qp, q).join(vp, term).select(*_bound_columns(q, term))
-    if threshold is not None and threshold > GRAM_THRESHOLD:
-        near = _near_pairs(qp, vp, q, term, threshold)
-        cand = shared.unionByName(near).where(F.col("upper") >= F.lit(float(threshold)))
-        return _score(cand, q, term).where(F.col("score") >= F.lit(float(threshold)))
-    if threshold is not None:
-        floors = qp.select(q, F.lit(float(threshold)).alias("floor"))
-    else:
-        w = Window.partitionBy(q).orderBy(F.desc("lower"), F.asc(term))
-        kth = (shared.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == k)
-               .select(q, F.col("lower").alias("floor")))
-        floors = qp.select(q).join(kth, q, "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    # Token-disjoint candidates: each search meets the entries whose text length allows
-    # its floor, with both profiles already on the rows, so bounds need no further join.
-    # The longest entry text bounds the span of a search whose floor is 0 (one scalar).
-    longest = vp.agg(F.coalesce(F.max("tl"), F.lit(0)).alias("longest")).withColumn("_k", F.lit(1))
-    s = F.least(F.greatest(F.col("floor"), F.lit(0.0)), F.lit(100.0))
-    la = F.col("ql")
-    lo = F.when(s <= 0, F.lit(1)).otherwise(F.ceil(la * s / (F.lit(200.0) - s)))
-    hi = F.when(s <= 0, F.col("longest")).otherwise(F.floor(la * (F.lit(200.0) - s) / s))
-    first, last = F.greatest(lo, F.lit(1)).cast("int"), F.least(hi, F.col("longest")).cast("int")
-    spans = (qp.join(floors, q).where(la > 0).withColumn("_k", F.lit(1)).join(F.broadcast(longest), "_k")
-             .withColumn("tl", F.explode(F.when(first <= last, F.sequence(first, last))))
-             .drop("_k", "longest"))
-    # The histogram bound is plain arithmetic, so it runs first; only its survivors are
-    # checked for shared tokens (those pairs are already among the token-sharing ones).
-    band = (spans.join(vp, "tl").where(_histogram_bound() >= F.col("floor"))
-            .where(F.size(F.array_intersect("qt", "tt")) == 0)
-            .select(*_bound_columns(q, term), "floor").where(F.col("upper") >= F.col("floor")))
-    cand = shared.join(floors, q).where(F.col("upper") >= F.col("floor")).unionByName(band).drop("floor")
-    out = _score(cand, q, term)
-    if threshold is not None:
-        out = out.where(F.col("score") >= F.lit(float(threshold)))
-    return out
+    near = _near_pairs(qp, vp, q, term, threshold)
+    cand = shared.unionByName(near).where(F.col("upper") >= F.lit(float(threshold)))
+    return _score(cand, q, term).where(F.col("score") >= F.lit(float(threshold)))
 
 
 def _rare_pairs(profiles: DataFrame, key: str, prefix: str, common: DataFrame, threshold: float) -> DataFrame:
@@ -195,12 +165,38 @@ def _score(cand: DataFrame, q: str, term: str) -> DataFrame:
                        .otherwise(sim.token_set_similarity(q, term)).alias("score"))
 
 
+def _blocks(rows: DataFrame, n_rows: int, size: int, names: dict[str, str]) -> DataFrame:
+    """The rows in blocks of about ``size``: one row a block, with an array for each column (column: array name)."""
+    cols = list(names)
+    block = F.pmod(F.xxhash64(*cols), F.lit(-(-n_rows // size)))
+    return rows.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*cols)).alias("rows")).select(
+        *[F.col("rows")[c].alias(names[c]) for c in cols])
+
+
 def fuzzy_top(queries: DataFrame, vocab: DataFrame, k: int, threshold: float | None = None,
-              q: str = "q", term: str = "term") -> DataFrame:
-    """The k best-scoring vocabulary entries per search (ties by entry), rank 1..k."""
-    cand = scored_candidates(queries, vocab, q, term, threshold, k)
-    w = Window.partitionBy(q).orderBy(F.desc("score"), F.asc(term))
-    return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+              q: str = "q", term: str = "term", text: str | None = None) -> DataFrame:
+    """The k best-scoring vocabulary entries per search (ties by entry), rank 1..k.
+
+    With ``text`` that column of the vocabulary is compared in place of the entry itself.
+    Blocks of searches meet blocks of entries. A task compares a search with a whole block at
+    once and keeps its best k, so only these are shuffled. A vocabulary and searches of more than
+    ``MOST_COMPARED`` pairs meet on what near texts share, where the threshold allows it.
+    """
+    searches = share(queries.select(F.col(q).alias("q")).where(F.length("q") > 0).distinct())
+    entries = share(vocab.select(F.col(term).alias("term"), F.col(text or term).alias("text"))
+                    .where("term IS NOT NULL AND text IS NOT NULL").distinct())
+    n_searches, n_entries = searches.count(), entries.count()
+    if text is None and threshold is not None and threshold > GRAM_THRESHOLD and n_searches * n_entries > MOST_COMPARED:
+        found = scored_candidates(searches, entries, threshold=threshold)
+    else:
+        pairs = _blocks(searches, max(n_searches, 1), SEARCHES_PER_BLOCK, {"q": "searches"}).crossJoin(
+            _blocks(entries, max(n_entries, 1), ENTRIES_PER_BLOCK, {"term": "terms", "text": "texts"}))
+        n_pairs = -(-n_searches // SEARCHES_PER_BLOCK) * -(-n_entries // ENTRIES_PER_BLOCK)
+        tasks = max(1, min(n_pairs, 4 * queries.sparkSession.sparkContext.defaultParallelism), n_pairs // 100)
+        found = pairs.repartition(tasks).mapInPandas(sim.best_entries(k, threshold or 0.0), "q string, term string, score double")
+    best = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("term"))
+    return (found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+            .select(F.col("q").alias(q), F.col("term").alias(term), "score", "rank"))
 
 
 # Drug search.
@@ -303,12 +299,9 @@ def search_reactions(reqs: DataFrame, vocabulary: DataFrame, synonyms: DataFrame
     # Candidates counted with repeats: one per (term, rule hit).
     counts = direct.groupBy("q").agg(F.count(F.lit(1)).alias("n"))
     short = qs.join(counts, "q", "left").where(F.coalesce("n", F.lit(0)) < limit).select("q")
-    # Cut only after the original spelling is back: equal scores are ordered by it.
-    fuzzy = scored_candidates(short, tvoc.withColumnRenamed("t", "term"), k=limit).select(
-        "q", F.col("term").alias("t"), "score").join(voc, "t")
-    fuzzy = (fuzzy.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("q").orderBy(F.desc("score"), F.asc("term")))).where(F.col("_rn") <= limit).drop("_rn"))
-    best = direct.unionByName(fuzzy).groupBy("q", "term").agg(F.max("score").alias("score"))
+    # Lower-case texts are compared, but equal scores are ordered by the original spelling.
+    fuzzy = fuzzy_top(short, voc, limit, text="t").select("q", "term", "score")
+    best = direct.select("q", "term", "score").unionByName(fuzzy).groupBy("q", "term").agg(F.max("score").alias("score"))
     w = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("term"))
     top = best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit)
     return reqs.join(top, "q").select("request_id", "rank", "term", F.round("score", 1).alias("score"))
