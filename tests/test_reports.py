@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.hand_tables import raw_tables
 from vigilo.jobs import reports, search
 from vigilo.operators import evidence
-from vigilo.operators.ranking import number_rows
+from vigilo.operators.ranking import number_lists, number_rows
 from vigilo.sources import store
 from vigilo.sources.tables import ReportData
 
@@ -133,6 +133,19 @@ def test_places_across_partitions(spark):
     assert {r["i"]: r["position"] for r in placed.collect()} == {i: n for ids in groups.values() for n, i in enumerate(ids, 1)}
 
 
+def test_places_in_many_lists(spark):
+    """Rows that stand in several lists are numbered in each of them, across partitions."""
+    draw = random.Random(4)
+    rows = [(i, draw.sample(range(1, 6), draw.randint(1, 4))) for i in range(1500)]
+    lists = spark.createDataFrame([(n, [n, n + 10]) for n in range(1, 6)], "list_id long, request_ids array<long>")
+    numbered = number_lists(spark.createDataFrame(rows, "i int, list_ids array<long>").repartition(5), lists, [F.desc("i")])
+    want = {}
+    for n in range(1, 6):
+        for place, i in enumerate(sorted((i for i, ids in rows if n in ids), reverse=True), 1):
+            want[n, place] = want[n + 10, place] = i
+    assert {(r["request_id"], r["position"]): r["i"] for r in numbered.collect()} == want
+
+
 def test_signal_summaries_count_the_cases_of_a_pair(spark, folder):
     data = ReportData(spark, folder)
     flagged = spark.createDataFrame([("ALPHA", "Nausea", 2, 2.04, 4.0, True), ("BETA", "Rash", 2, 1.0, 1.0, False)],
